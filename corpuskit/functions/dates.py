@@ -23,7 +23,7 @@ def normalize_date(s: Column | str) -> Column:
     """``YYYY/MM/DD`` from a leading ``yyyy-MM-dd`` that names a real day; NULL otherwise."""
     head = F.substring(_col(s), 1, 10)
     valid = head.rlike(r"^\d{4}-\d{2}-\d{2}$")
-    return F.when(valid, F.date_format(F.try_to_date(head, F.lit("yyyy-MM-dd")), "yyyy/MM/dd"))
+    return F.when(valid, F.date_format(F.try_to_date(head, "yyyy-MM-dd"), "yyyy/MM/dd"))
 
 
 def meta_date(content: Column | str) -> Column:

@@ -8,15 +8,20 @@ execution splits skewed keys. Integer arithmetic runs in ANSI mode, so overflow
 
 from __future__ import annotations
 
+import sys
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
 from ..session import reliable_checkpoint
 from .joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
+# Python workers need not have this package installed: its UDFs travel by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Largest dense right-hand matrix (in cells) shipped to every task for dense-row products.
 DEFAULT_DENSE_CELLS = 4_194_304
 
