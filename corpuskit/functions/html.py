@@ -26,7 +26,7 @@ import sys
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
@@ -217,6 +217,18 @@ def parse_page(html: str | None, container_tag: str = "main", container_class: s
     return p.finish()
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before the Python parse when the input has fewer partitions.
+
+    A large input already arrives in many file splits and is left as it is, so its HTML is not
+    shuffled; a small one stored in a few files would otherwise be parsed by a few tasks.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def page_parser(container_tag: str = "main", container_class: str = "MonthPage", first_tag: str | None = "title",
                 parts: frozenset[str] | set[str] = ALL_PARTS):
     """A Column function ``html -> page struct``, configured with the container and first-element tag.

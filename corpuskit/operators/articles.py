@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import meta_date, normalize_date
-from ..functions.html import page_parser
+from ..functions.html import page_parser, spread_for_parsing
 from ..functions.text import clean_body, drop_newlines, py_strip
 from .joins import broadcast_if_small
 
@@ -66,7 +66,7 @@ def parse_article_pages(pages: DataFrame, first_tag: str | None = None) -> DataF
     """Add the parsed ``page`` struct to rows with a body; NULL bodies (failed fetches) drop first."""
     parse = page_parser(first_tag=first_tag, parts={"anchors", "metas", "paragraphs", "jsonld"} | (
         {"first_text"} if first_tag else set()))
-    return pages.filter(F.col("html").isNotNull()).withColumn("page", parse(F.col("html")))
+    return spread_for_parsing(pages.filter(F.col("html").isNotNull())).withColumn("page", parse(F.col("html")))
 
 
 # ---------------------------------------------------------------- JSON-LD profile
@@ -90,81 +90,6 @@ def _type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def jsonld_author_of(author: Column) -> Column:
-    """First author's stripped name, ``No author found`` for a falsy author, NULL for a reject."""
-    t = _type(author)
-    items = F.try_variant_get(author, "$", "array<variant>")
-    first = F.try_variant_get(author, "$[0]", "variant")
-    name = F.try_variant_get(first, "$.name", "variant")
-    name_type = _type(name)
-    falsy = (
-        author.isNull()
-        | (t == "VOID")
-        | ((t == "BOOLEAN") & (author.cast("string") == "false"))
-        | ((t.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")) & (author.cast("double") == 0))
-        | ((t == "STRING") & (author.cast("string") == ""))
-        | (t.startswith("ARRAY") & (F.size(items) == 0))
-        | (t == "OBJECT<>")
-    )
-    first_is_object = t.startswith("ARRAY") & _type(first).startswith("OBJECT")
-    from_name = (
-        F.when(name.isNull() | (name_type == "VOID"), F.lit(""))
-        .when(name_type == "STRING", py_strip(name.cast("string")))
-    )
-    return F.when(falsy, F.lit(NO_AUTHOR)).when(first_is_object, from_name)
-
-
-def jsonld_columns(page: Column) -> dict[str, Column]:
-    """The JSON-LD fields of a parsed page as named Columns."""
-    parsed = jsonld_parsed(page)
-    ok = jsonld_ok(page, parsed)
-
-    def field(key: str) -> Column:
-        return F.when(ok, _text_or_empty(parsed[key]))
-
-    headline = parsed["headline"]
-    return {
-        "has_script": F.coalesce(page["jsonld_scripts"] > 0, F.lit(False)),
-        "ok": ok,
-        "section": field("articleSection"),
-        "headline": field("headline"),
-        "url": field("url"),
-        "date_published": field("datePublished"),
-        "body": field("articleBody"),
-        "author": F.when(ok, jsonld_author_of(parsed["author"])),
-        "headline_bad": F.coalesce(ok & headline.isNotNull() & (_type(headline) != "VOID") & (_type(headline) != "STRING"),
-                                   F.lit(False)),
-    }
-
-
-def jsonld_outcome(cols: dict[str, Column], sections: tuple[str, ...] = JSONLD.sections) -> Column:
-    date = normalize_date(cols["date_published"])
-    return (
-        F.when(cols["has_script"] & ~cols["ok"], F.lit("bad_json"))
-        .when(~cols["ok"], F.lit("dropped"))
-        .when(~F.coalesce(cols["section"].isin(*sections), F.lit(False)), F.lit("dropped"))
-        .when(F.length(cols["body"]) < 1, F.lit("dropped"))
-        .when(cols["author"].isNull(), F.lit("bad_author"))
-        .when(cols["headline_bad"], F.lit("bad_headline"))
-        .when(date.isNull(), F.lit("bad_date"))
-        .otherwise(F.lit("article"))
-    )
-
-
-def jsonld_record(cols: dict[str, Column]) -> Column:
-    """The stored record ``struct<date, metaData, txt>`` of a JSON-LD page."""
-    return F.struct(
-        normalize_date(cols["date_published"]).alias("date"),
-        F.struct(
-            drop_newlines(cols["author"]).alias("author"),
-            drop_newlines(cols["headline"]).alias("title"),
-            drop_newlines(cols["section"]).alias("type"),
-            cols["url"].alias("URL"),
-        ).alias("metaData"),
-        clean_body(cols["body"]).alias("txt"),
-    )
-
-
 # ---------------------------------------------------------------- meta-tag profile
 
 
@@ -198,44 +123,127 @@ def is_paywalled(page: Column, profile: SiteProfile = META) -> Column:
     )
 
 
-def meta_columns(page: Column, collection: Column, url: Column) -> dict[str, Column]:
-    title = first_meta_content(page, "property", "og:title")
-    author = first_meta_content(page, "name", "author")
-    return {
-        "paragraphs": F.size(page["paragraphs"]),
-        "paywalled": is_paywalled(page),
-        "title": F.coalesce(title, F.lit(NO_TITLE)),
-        "author": F.coalesce(author, F.lit(NO_AUTHOR)),
-        "date": meta_date(first_meta_content(page, "itemprop", "dateCreated")),
-        "body": body_after_marker(page),
-        "type": F.concat(collection, F.lit(" Business Article")),
-        "url": url,
-    }
-
-
-def meta_outcome(cols: dict[str, Column]) -> Column:
-    return (
-        F.when(cols["paragraphs"] == 0, F.lit("dropped"))
-        .when(cols["paywalled"], F.lit("dropped"))
-        .when(cols["date"].isNull(), F.lit("bad_date"))
+# ---------------------------------------------------------------- both profiles
+
+JSONLD_FIELDS = ["has_script", "ok", "section", "headline", "url", "date_published", "body", "author", "headline_bad"]
+META_FIELDS = ["paragraphs", "paywalled", "title", "author", "date", "body", "type", "url"]
+
+
+def page_fields(parsed: DataFrame) -> DataFrame:
+    """Flat fields of both profiles for every parsed page, in staged projections.
+
+    Each expensive expression (the JSON parse, variant type tests, array scans) is computed once
+    into its own column and only referenced afterwards; one nested expression per field would
+    repeat the JSON parse for every field that reads it. Adds ``j_<field>`` (JSON-LD profile) and
+    ``m_<field>`` (meta-tag profile) columns and drops ``html`` and ``page``.
+    """
+    keep = [c for c in parsed.columns if c not in ("html", "page")]
+    page = F.col("page")
+    s1 = parsed.select(
+        *keep,
+        F.coalesce(page["jsonld_scripts"] > 0, F.lit(False)).alias("j_has_script"),
+        page["jsonld"].alias("_raw"),
+        jsonld_parsed(page).alias("_j"),
+        F.size(page["paragraphs"]).alias("m_paragraphs"),
+        is_paywalled(page).alias("m_paywalled"),
+        first_meta_content(page, "property", "og:title").alias("_title"),
+        first_meta_content(page, "name", "author").alias("_author"),
+        first_meta_content(page, "itemprop", "dateCreated").alias("_date"),
+        body_after_marker(page).alias("m_body"),
+    )
+    j = F.col("_j")
+    s2 = s1.select(
+        *keep, "j_has_script", "m_paragraphs", "m_paywalled", "m_body",
+        jsonld_ok(F.struct(F.col("_raw").alias("jsonld")), j).alias("j_ok"),
+        *[_text_or_empty(j[k]).alias(f"_{k}") for k in ("articleSection", "headline", "url", "datePublished", "articleBody")],
+        j["author"].alias("_a"), _type(j["author"]).alias("_a_type"), _type(j["headline"]).alias("_h_type"),
+        F.try_variant_get(j["author"], "$[0]", "variant").alias("_a_first"),
+        F.size(F.try_variant_get(j["author"], "$", "array<variant>")).alias("_a_items"),
+        F.coalesce(F.col("_title"), F.lit(NO_TITLE)).alias("m_title"),
+        F.coalesce(F.col("_author"), F.lit(NO_AUTHOR)).alias("m_author"),
+        meta_date(F.col("_date")).alias("m_date"),
+        F.concat(F.col("collection"), F.lit(" Business Article")).alias("m_type") if "collection" in keep
+        else F.lit(None).cast("string").alias("m_type"),
+        (F.col("url") if "url" in keep else F.lit(None).cast("string")).alias("m_url"),
+    )
+    s3 = s2.withColumn("_a_name", F.try_variant_get(F.col("_a_first"), "$.name", "variant")).withColumn(
+        "_a_first_type", _type(F.col("_a_first"))
+    )
+    t, name = F.col("_a_type"), F.col("_a_name")
+    name_type = _type(name)
+    falsy = (
+        F.col("_a").isNull() | (t == "VOID")
+        | ((t == "BOOLEAN") & (F.col("_a").cast("string") == "false"))
+        | (t.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)") & (F.col("_a").cast("double") == 0))
+        | ((t == "STRING") & (F.col("_a").cast("string") == ""))
+        | (t.startswith("ARRAY") & (F.col("_a_items") == 0))
+        | (t == "OBJECT<>")
+    )
+    from_name = F.when(name.isNull() | (name_type == "VOID"), F.lit("")).when(
+        name_type == "STRING", py_strip(name.cast("string"))
+    )
+    author = F.when(falsy, F.lit(NO_AUTHOR)).when(t.startswith("ARRAY") & F.col("_a_first_type").startswith("OBJECT"),
+                                                   from_name)
+    ok = F.col("j_ok")
+    s4 = s3.select(
+        *keep, "j_has_script", "j_ok",
+        F.when(ok, F.col("_articleSection")).alias("j_section"),
+        F.when(ok, F.col("_headline")).alias("j_headline"),
+        F.when(ok, F.col("_url")).alias("j_url"),
+        F.when(ok, F.col("_datePublished")).alias("j_date_published"),
+        F.when(ok, F.col("_articleBody")).alias("j_body"),
+        F.when(ok, author).alias("j_author"),
+        (ok & F.col("_h_type").isNotNull() & (F.col("_h_type") != "VOID") & (F.col("_h_type") != "STRING")).alias("j_headline_bad"),
+        "m_paragraphs", "m_paywalled", "m_title", "m_author", "m_date", "m_body", "m_type", "m_url",
+    )
+    return s4.withColumn("j_date", normalize_date(F.col("j_date_published")))
+
+
+def _cols(prefix: str, names: list[str]) -> dict[str, Column]:
+    return {n: F.col(f"{prefix}{n}") for n in names}
+
+
+def jsonld_outcome_of(fields: DataFrame, sections: tuple[str, ...] = JSONLD.sections) -> tuple[Column, Column]:
+    c = _cols("j_", JSONLD_FIELDS)
+    date = F.col("j_date")
+    outcome = (
+        F.when(c["has_script"] & ~c["ok"], F.lit("bad_json"))
+        .when(~c["ok"], F.lit("dropped"))
+        .when(~F.coalesce(c["section"].isin(*sections), F.lit(False)), F.lit("dropped"))
+        .when(F.length(c["body"]) < 1, F.lit("dropped"))
+        .when(c["author"].isNull(), F.lit("bad_author"))
+        .when(c["headline_bad"], F.lit("bad_headline"))
+        .when(date.isNull(), F.lit("bad_date"))
         .otherwise(F.lit("article"))
     )
+    record = F.struct(
+        date.alias("date"),
+        F.struct(drop_newlines(c["author"]).alias("author"), drop_newlines(c["headline"]).alias("title"),
+                 drop_newlines(c["section"]).alias("type"), c["url"].alias("URL")).alias("metaData"),
+        clean_body(c["body"]).alias("txt"),
+    )
+    return outcome, record
 
 
-def meta_record(cols: dict[str, Column]) -> Column:
-    return F.struct(
-        cols["date"].alias("date"),
-        F.struct(
-            drop_newlines(cols["author"]).alias("author"),
-            drop_newlines(cols["title"]).alias("title"),
-            drop_newlines(cols["type"]).alias("type"),
-            cols["url"].alias("URL"),
-        ).alias("metaData"),
-        clean_body(cols["body"]).alias("txt"),
+def meta_outcome_of(fields: DataFrame) -> tuple[Column, Column]:
+    c = _cols("m_", META_FIELDS)
+    outcome = (
+        F.when(c["paragraphs"] == 0, F.lit("dropped"))
+        .when(c["paywalled"], F.lit("dropped"))
+        .when(c["date"].isNull(), F.lit("bad_date"))
+        .otherwise(F.lit("article"))
     )
+    record = F.struct(
+        c["date"].alias("date"),
+        F.struct(drop_newlines(c["author"]).alias("author"), drop_newlines(c["title"]).alias("title"),
+                 drop_newlines(c["type"]).alias("type"), c["url"].alias("URL")).alias("metaData"),
+        clean_body(c["body"]).alias("txt"),
+    )
+    return outcome, record
 
 
-# ---------------------------------------------------------------- both profiles
+def _fields_keep(fields: DataFrame) -> list[str]:
+    return [c for c in fields.columns if not (c.startswith("j_") or c.startswith("m_"))]
 
 
 def page_outcomes(parsed: DataFrame, profile_col: str = "profile") -> DataFrame:
@@ -244,29 +252,30 @@ def page_outcomes(parsed: DataFrame, profile_col: str = "profile") -> DataFrame:
     Keeps every input column except ``html`` and ``page``. ``record`` is NULL unless the
     outcome is ``article``.
     """
-    page = F.col("page")
-    j = jsonld_columns(page)
-    m = meta_columns(page, F.col("collection"), F.col("url"))
+    fields = page_fields(parsed)
+    keep = _fields_keep(fields)
+    jo, jr = jsonld_outcome_of(fields)
+    mo, mr = meta_outcome_of(fields)
     is_jsonld = F.col(profile_col) == F.lit(JSONLD.name)
-    outcome = F.when(is_jsonld, jsonld_outcome(j)).when(F.col(profile_col) == F.lit(META.name), meta_outcome(m))
-    record = F.when(is_jsonld, jsonld_record(j)).otherwise(meta_record(m))
-    keep = [c for c in parsed.columns if c not in ("html", "page")]
-    staged = parsed.select(*keep, outcome.alias("outcome"), record.alias("_record"))
-    return staged.select(*keep, "outcome",
-                         F.when(F.col("outcome") == "article", F.col("_record")).alias("record"))
+    staged = fields.select(
+        *keep,
+        F.when(is_jsonld, jo).when(F.col(profile_col) == F.lit(META.name), mo).alias("outcome"),
+        F.when(is_jsonld, jr).otherwise(mr).alias("_record"),
+    )
+    return staged.select(*keep, "outcome", F.when(F.col("outcome") == "article", F.col("_record")).alias("record"))
 
 
 def both_outcomes(parsed: DataFrame) -> DataFrame:
     """Per parsed page, the outcome and record under each profile (for links followed across sites)."""
-    page = F.col("page")
-    j = jsonld_columns(page)
-    m = meta_columns(page, F.col("collection"), F.col("url"))
-    keep = [c for c in parsed.columns if c not in ("html", "page")]
-    jo, mo = jsonld_outcome(j), meta_outcome(m)
-    return parsed.select(
+    fields = page_fields(parsed)
+    keep = _fields_keep(fields)
+    jo, jr = jsonld_outcome_of(fields)
+    mo, mr = meta_outcome_of(fields)
+    staged = fields.select(*keep, jo.alias("_jo"), jr.alias("_jr"), mo.alias("_mo"), mr.alias("_mr"))
+    return staged.select(
         *keep,
-        F.struct(jo.alias("outcome"), F.when(jo == "article", jsonld_record(j)).alias("record")).alias("jsonld"),
-        F.struct(mo.alias("outcome"), F.when(mo == "article", meta_record(m)).alias("record")).alias("meta"),
+        F.struct(F.col("_jo").alias("outcome"), F.when(F.col("_jo") == "article", F.col("_jr")).alias("record")).alias("jsonld"),
+        F.struct(F.col("_mo").alias("outcome"), F.when(F.col("_mo") == "article", F.col("_mr")).alias("record")).alias("meta"),
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import dates
 from ..operators import articles as A
 from ..session import run_dir
 from ..sources.tables import read_table
@@ -29,76 +28,74 @@ def _distinct(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["page_id"])
 
 
-def jsonld_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Top-level fields of the first JSON-LD script of every page with a body."""
-    parsed = A.parse_article_pages(read_table(spark, root, "article_pages"))
-    c = A.jsonld_columns(F.col("page"))
-    return _distinct(parsed.select(
-        "page_id", c["ok"].alias("ok"), c["section"].alias("section"), c["headline"].alias("headline"),
-        c["url"].alias("url"), c["date_published"].alias("date_published"), c["body"].alias("body"),
-    ))
+def _fields(spark: SparkSession, root: str, profile: str | None) -> DataFrame:
+    if profile:
+        return A.page_fields(profile_pages(spark, root, profile))
+    return A.page_fields(A.parse_article_pages(read_table(spark, root, "article_pages")))
 
 
-def _jsonld_ok_pages(spark: SparkSession, root: str) -> DataFrame:
-    parsed = A.parse_article_pages(read_table(spark, root, "article_pages"))
-    c = A.jsonld_columns(F.col("page"))
-    return parsed.select("page_id", c["ok"].alias("ok"), c["author"].alias("author"),
-                         c["date_published"].alias("date_published")).filter("ok")
+def jsonld_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level fields of the first JSON-LD script of every page with a body."""
+    f = _fields(spark, root, None)
+    return _distinct(f.select("page_id", F.col("j_ok").alias("ok"), F.col("j_section").alias("section"),
+                              F.col("j_headline").alias("headline"), F.col("j_url").alias("url"),
+                              F.col("j_date_published").alias("date_published"), F.col("j_body").alias("body")))
 
 
 def jsonld_author(spark: SparkSession, root: str) -> DataFrame:
     """First JSON-LD author of every page with readable JSON-LD (NULL marks a reject)."""
-    return _distinct(_jsonld_ok_pages(spark, root).select("page_id", "author"))
+    f = _fields(spark, root, None).filter("j_ok")
+    return _distinct(f.select("page_id", F.col("j_author").alias("author")))
 
 
 def normalize_date(spark: SparkSession, root: str) -> DataFrame:
     """Publication date ``YYYY/MM/DD`` of every page with readable JSON-LD."""
-    return _distinct(_jsonld_ok_pages(spark, root).select("page_id", dates.normalize_date(F.col("date_published")).alias("date")))
+    f = _fields(spark, root, None).filter("j_ok")
+    return _distinct(f.select("page_id", F.col("j_date").alias("date")))
 
 
-def _meta_columns(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    parsed = profile_pages(spark, root, A.META.name)
-    return parsed, A.meta_columns(F.col("page"), F.col("collection"), F.col("url"))
+def _meta(spark: SparkSession, root: str, field: str, alias: str) -> DataFrame:
+    f = _fields(spark, root, A.META.name)
+    return _distinct(f.select("page_id", F.col(f"m_{field}").alias(alias)))
 
 
 def meta_title(spark: SparkSession, root: str) -> DataFrame:
-    parsed, c = _meta_columns(spark, root)
-    return _distinct(parsed.select("page_id", c["title"].alias("title")))
+    """og:title of every meta-tag page, or the sentinel."""
+    return _meta(spark, root, "title", "title")
 
 
 def meta_author(spark: SparkSession, root: str) -> DataFrame:
-    parsed, c = _meta_columns(spark, root)
-    return _distinct(parsed.select("page_id", c["author"].alias("author")))
+    """Author meta tag of every meta-tag page, unstripped, or the sentinel."""
+    return _meta(spark, root, "author", "author")
 
 
 def meta_date(spark: SparkSession, root: str) -> DataFrame:
-    parsed, c = _meta_columns(spark, root)
-    return _distinct(parsed.select("page_id", c["date"].alias("date")))
+    """Creation date of every meta-tag page, a sentinel, or NULL for a reject."""
+    return _meta(spark, root, "date", "date")
 
 
 def body_after_marker(spark: SparkSession, root: str) -> DataFrame:
-    parsed, c = _meta_columns(spark, root)
-    return _distinct(parsed.select("page_id", c["body"].alias("body")))
+    """Paragraph text after the first marker paragraph of every meta-tag page."""
+    return _meta(spark, root, "body", "body")
 
 
 def filter_has_paragraphs(spark: SparkSession, root: str) -> DataFrame:
     """Meta-tag pages with at least one paragraph, and how many."""
-    parsed, c = _meta_columns(spark, root)
-    kept = parsed.select("page_id", c["paragraphs"].cast("int").alias("paragraphs")).filter(F.col("paragraphs") > 0)
+    f = _fields(spark, root, A.META.name)
+    kept = f.select("page_id", F.col("m_paragraphs").cast("int").alias("paragraphs")).filter(F.col("paragraphs") > 0)
     return _distinct(kept)
 
 
 def filter_paywalled(spark: SparkSession, root: str) -> DataFrame:
     """Meta-tag pages without the subscriber-only anchor."""
-    parsed, c = _meta_columns(spark, root)
-    return _distinct(parsed.select("page_id", c["paywalled"].alias("_pw")).filter(~F.col("_pw")).select("page_id"))
+    f = _fields(spark, root, A.META.name)
+    return _distinct(f.filter(~F.col("m_paywalled")).select("page_id"))
 
 
 def _sections(spark: SparkSession, root: str, sections: tuple[str, ...]) -> DataFrame:
-    parsed = profile_pages(spark, root, A.JSONLD.name)
-    c = A.jsonld_columns(F.col("page"))
-    return parsed.select("page_id", c["ok"].alias("ok"), c["section"].alias("section"), c["body"].alias("body")).filter(
-        F.col("ok") & F.col("section").isin(*sections)
+    f = _fields(spark, root, A.JSONLD.name)
+    return f.filter(F.col("j_ok") & F.col("j_section").isin(*sections)).select(
+        "page_id", F.col("j_section").alias("section"), F.col("j_body").alias("body")
     )
 
 
