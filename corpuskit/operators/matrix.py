@@ -150,28 +150,42 @@ def matrix_power(b: DataFrame, p: int, max_broadcast_rows: int = DEFAULT_BROADCA
     return result
 
 
-def power_iteration(b: DataFrame, n: int, tol: float = 1e-13, max_iter: int = 1000) -> DataFrame:
+def power_iteration(b: DataFrame, n: int, tol: float = 1e-13, max_iter: int = 1000, steps_per_check: int = 8) -> DataFrame:
     """Dominant eigenvector ``x`` (unit length, nonnegative) and eigenvalue of a nonnegative ``n × n`` B.
 
-    Iterates ``x <- (B + I) x / |(B + I) x|``; the shift keeps the iteration convergent for a
-    periodic matrix and leaves the eigenvector unchanged. Each step is a join with B and a sum
-    per row; the vector is checkpointed every step, and only two scalars per step reach the
-    driver. Stops when no entry moves by more than ``tol``.
+    Iterates with ``M = B + I``; the shift keeps the iteration convergent for a periodic matrix
+    and leaves the eigenvector unchanged. Each step is a join with M and a sum per row.
+    ``steps_per_check`` steps run in one plan (scaled by the last eigenvalue estimate so values
+    stay near 1), then the vector is checkpointed, normalised and compared with the vector before
+    those steps; only two scalars per check reach the driver. Stops when no entry moves by more
+    than ``tol``. The eigenvalue is the Rayleigh quotient of the final vector.
     """
-    cells = broadcast_if_small(reliable_checkpoint(combine_entries(b)))
     spark = b.sparkSession
-    x = spark.range(n).select(F.col("id").alias("i"), F.lit(1.0 / np.sqrt(n)).alias("x"))
-    norm = None
-    for _ in range(max_iter):
-        bx = cells.join(x.select(F.col("i").alias("_j"), F.col("x").alias("_xj")), cells["j"] == F.col("_j")).select(
-            cells["i"].alias("i"), (cells["v"] * F.col("_xj")).alias("_y"), F.lit(0.0).alias("_x")
+    identity = spark.range(n).select(F.col("id").alias("i"), F.col("id").alias("j"), F.lit(1).cast("long").alias("v"))
+    shifted = broadcast_if_small(reliable_checkpoint(combine_entries(b.select("i", "j", "v").unionByName(identity))))
+
+    def times(vec: DataFrame, col: str, scale: float) -> DataFrame:
+        right = vec.select(F.col("i").alias("_j"), F.col(col).alias("_xj"))
+        return shifted.join(right, shifted["j"] == F.col("_j")).groupBy(shifted["i"].alias("i")).agg(
+            (F.sum(shifted["v"] * F.col("_xj")) / F.lit(scale)).alias("z")
         )
-        shifted = bx.unionByName(x.select("i", F.col("x").alias("_y"), F.col("x").alias("_x")))
-        z = reliable_checkpoint(shifted.groupBy("i").agg(F.sum("_y").alias("z"), F.sum("_x").alias("x_old")))
+
+    x = reliable_checkpoint(spark.range(n).select(F.col("id").alias("i"), F.lit(1.0 / np.sqrt(n)).alias("x")))
+    scale = 1.0
+    for _ in range(max(1, max_iter // steps_per_check)):
+        z = x.select("i", F.col("x").alias("z"))
+        for _ in range(steps_per_check):
+            z = times(z, "z", scale)
+        z = reliable_checkpoint(z)
         norm = float(np.sqrt(z.agg(F.sum(F.col("z") * F.col("z"))).first()[0]))
-        x_new = z.select("i", (F.col("z") / F.lit(norm)).alias("x"), "x_old")
-        moved = x_new.agg(F.max(F.abs(F.col("x") - F.col("x_old")))).first()[0]
-        x = x_new.select("i", "x")
+        scale = norm ** (1.0 / steps_per_check) * scale
+        x_new = reliable_checkpoint(z.select("i", (F.col("z") / F.lit(norm)).alias("x")))
+        moved = x_new.join(x.select("i", F.col("x").alias("_old")), "i", "full_outer").agg(
+            F.max(F.abs(F.coalesce(F.col("x"), F.lit(0.0)) - F.coalesce(F.col("_old"), F.lit(0.0))))
+        ).first()[0]
+        x = x_new
         if moved <= tol:
             break
-    return x.select("i", "x", F.lit(norm - 1.0).alias("lambda"))
+    mx = times(x, "x", 1.0)
+    rayleigh = mx.join(x, "i").agg(F.sum(F.col("z") * F.col("x"))).first()[0]
+    return x.select("i", "x", F.lit(float(rayleigh) - 1.0).alias("lambda"))
