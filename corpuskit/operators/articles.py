@@ -25,12 +25,17 @@ NO_AUTHOR = "No author found"
 NO_TITLE = "No title found"
 REJECT_REASONS = ("bad_json", "bad_author", "bad_headline", "bad_date")
 
-# Top-level JSON-LD keys read as variants, so their JSON type stays visible.
+# Top-level JSON-LD keys. Values are read as strings (a non-string value keeps its compact JSON
+# text, a repeated key keeps its last value); author and headline are read a second time as
+# variants so their JSON type stays visible.
 JSONLD_SCHEMA = (
-    "struct<articleSection: variant, headline: variant, url: variant, datePublished: variant, "
-    "articleBody: variant, author: variant, _corrupt_record: string>"
+    "struct<articleSection: string, headline: string, url: string, datePublished: string, "
+    "articleBody: string, author: string, _corrupt_record: string>"
 )
+JSONLD_TYPES_SCHEMA = "struct<headline: variant, author: variant, _corrupt_record: string>"
 JSONLD_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
+# One JSON object and nothing else around it but JSON white space.
+JSON_OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
 
 
 @dataclass(frozen=True)
@@ -76,9 +81,17 @@ def jsonld_parsed(page: Column) -> Column:
     return F.from_json(page["jsonld"], JSONLD_SCHEMA, JSONLD_OPTIONS)
 
 
+def jsonld_types(page: Column) -> Column:
+    return F.from_json(page["jsonld"], JSONLD_TYPES_SCHEMA, JSONLD_OPTIONS)
+
+
 def jsonld_ok(page: Column, parsed: Column) -> Column:
-    """True when the first JSON-LD script holds a JSON object."""
-    return F.coalesce(page["jsonld"].isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull(), F.lit(False))
+    """True when the first JSON-LD script holds exactly one JSON object."""
+    raw = page["jsonld"]
+    return F.coalesce(
+        raw.isNotNull() & raw.rlike(JSON_OBJECT_SHAPE) & parsed.isNotNull() & parsed["_corrupt_record"].isNull(),
+        F.lit(False),
+    )
 
 
 def _text_or_empty(v: Column) -> Column:
@@ -144,6 +157,7 @@ def page_fields(parsed: DataFrame) -> DataFrame:
         F.coalesce(page["jsonld_scripts"] > 0, F.lit(False)).alias("j_has_script"),
         page["jsonld"].alias("_raw"),
         jsonld_parsed(page).alias("_j"),
+        jsonld_types(page).alias("_jt"),
         F.size(page["paragraphs"]).alias("m_paragraphs"),
         is_paywalled(page).alias("m_paywalled"),
         first_meta_content(page, "property", "og:title").alias("_title"),
@@ -151,14 +165,17 @@ def page_fields(parsed: DataFrame) -> DataFrame:
         first_meta_content(page, "itemprop", "dateCreated").alias("_date"),
         body_after_marker(page).alias("m_body"),
     )
-    j = F.col("_j")
+    j, jt = F.col("_j"), F.col("_jt")
     s2 = s1.select(
         *keep, "j_has_script", "m_paragraphs", "m_paywalled", "m_body",
         jsonld_ok(F.struct(F.col("_raw").alias("jsonld")), j).alias("j_ok"),
         *[_text_or_empty(j[k]).alias(f"_{k}") for k in ("articleSection", "headline", "url", "datePublished", "articleBody")],
-        j["author"].alias("_a"), _type(j["author"]).alias("_a_type"), _type(j["headline"]).alias("_h_type"),
-        F.try_variant_get(j["author"], "$[0]", "variant").alias("_a_first"),
-        F.size(F.try_variant_get(j["author"], "$", "array<variant>")).alias("_a_items"),
+        j["author"].alias("_a_text"),
+        j["headline"].alias("_h_text"),
+        (jt.isNotNull() & jt["_corrupt_record"].isNull()).alias("_typed"),
+        jt["author"].alias("_a"), _type(jt["author"]).alias("_a_type"), _type(jt["headline"]).alias("_h_type"),
+        F.try_variant_get(jt["author"], "$[0]", "variant").alias("_a_first"),
+        F.size(F.try_variant_get(jt["author"], "$", "array<variant>")).alias("_a_items"),
         F.coalesce(F.col("_title"), F.lit(NO_TITLE)).alias("m_title"),
         F.coalesce(F.col("_author"), F.lit(NO_AUTHOR)).alias("m_author"),
         meta_date(F.col("_date")).alias("m_date"),
@@ -168,6 +185,8 @@ def page_fields(parsed: DataFrame) -> DataFrame:
     )
     s3 = s2.withColumn("_a_name", F.try_variant_get(F.col("_a_first"), "$.name", "variant")).withColumn(
         "_a_first_type", _type(F.col("_a_first"))
+    ).withColumn(
+        "_a_first_text", F.get(F.from_json(F.col("_a_text"), "array<string>"), 0)
     )
     t, name = F.col("_a_type"), F.col("_a_name")
     name_type = _type(name)
@@ -182,8 +201,21 @@ def page_fields(parsed: DataFrame) -> DataFrame:
     from_name = F.when(name.isNull() | (name_type == "VOID"), F.lit("")).when(
         name_type == "STRING", py_strip(name.cast("string"))
     )
-    author = F.when(falsy, F.lit(NO_AUTHOR)).when(t.startswith("ARRAY") & F.col("_a_first_type").startswith("OBJECT"),
-                                                   from_name)
+    typed_author = F.when(falsy, F.lit(NO_AUTHOR)).when(
+        t.startswith("ARRAY") & F.col("_a_first_type").startswith("OBJECT"), from_name
+    )
+    # When the typed read fails (a repeated key inside a nested value), the author is read from
+    # its JSON text: the last occurrence of a repeated key wins, as in the string read.
+    a_text, first_text = F.col("_a_text"), F.col("_a_first_text")
+    text_name = F.from_json(first_text, "struct<name: string>")["name"]
+    text_author = F.when(a_text.isNull() | a_text.isin("", "false", "0", "[]", "{}"), F.lit(NO_AUTHOR)).when(
+        a_text.startswith("[") & first_text.startswith("{"), F.coalesce(py_strip(text_name), F.lit(""))
+    )
+    author = F.when(F.col("_typed"), typed_author).otherwise(text_author)
+    h_type = F.col("_h_type")
+    headline_bad = F.when(
+        F.col("_typed"), h_type.isNotNull() & (h_type != "VOID") & (h_type != "STRING")
+    ).otherwise(F.col("_h_text").startswith("[") | F.col("_h_text").startswith("{"))
     ok = F.col("j_ok")
     s4 = s3.select(
         *keep, "j_has_script", "j_ok",
@@ -193,7 +225,7 @@ def page_fields(parsed: DataFrame) -> DataFrame:
         F.when(ok, F.col("_datePublished")).alias("j_date_published"),
         F.when(ok, F.col("_articleBody")).alias("j_body"),
         F.when(ok, author).alias("j_author"),
-        (ok & F.col("_h_type").isNotNull() & (F.col("_h_type") != "VOID") & (F.col("_h_type") != "STRING")).alias("j_headline_bad"),
+        F.coalesce(ok & headline_bad, F.lit(False)).alias("j_headline_bad"),
         "m_paragraphs", "m_paywalled", "m_title", "m_author", "m_date", "m_body", "m_type", "m_url",
     )
     return s4.withColumn("j_date", normalize_date(F.col("j_date_published")))

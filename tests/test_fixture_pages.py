@@ -135,3 +135,32 @@ def test_div_marker_gives_empty_text(spark):
 @pytest.mark.parametrize("html, expected", [("<title>A &amp; B </title><title>x</title>", "A & B "), ("<p>none</p>", None)])
 def test_first_element_text(html, expected):
     assert parse_page(html, first_tag="title")["first_text"] == expected
+
+
+EDGE_JSON = [
+    '{"articleSection":"news","author":[{"name":"a","name":"b"}],"articleBody":"x","datePublished":"2024-01-01"}',
+    '{"articleSection":"news","articleSection":"politics","articleBody":"x","datePublished":"2024-01-01"}',
+    '{"articleSection":"news"} trailing',
+    '{"articleSection":"news","x":NaN,"articleBody":"x","datePublished":"2024-01-01"}',
+    '{"articleSection":"news","headline":"caf\\u00e9 \\ud83d\\ude00","articleBody":"b","datePublished":"2024-01-01"}',
+    '  {"articleSection":"news","articleBody":"x","datePublished":"2024-01-01"}  ',
+    '{"articleSection":"news","author":[{"name":" \\u2003Ann\\n"}],"headline":5,"articleBody":"x"}',
+    "",
+    '{"a": {"b": 1, "b": 2}, "articleSection":"politics","articleBody":" ","datePublished":"2024-02-29T10:00:00Z"}',
+    '{"articleSection":"news","author":[5],"articleBody":"x","datePublished":"2024-01-01"}',
+    '{"articleSection":"news","author":true,"articleBody":"x","datePublished":"2024-01-01"}',
+    '{"articleSection":"news","author":0,"articleBody":"x","datePublished":"2024-01-01"}',
+    '{"articleSection":"news","author":[{"name":7}],"articleBody":"x","datePublished":"2024-01-01"}',
+]
+
+
+def test_json_edge_cases_follow_python_json(spark):
+    from . import brute
+
+    html = [f'<script type="application/ld+json">{c}</script>' for c in EDGE_JSON]
+    rows = outcomes(spark, html, "jsonld")
+    for h, r in zip(html, rows):
+        o, rec = brute.jsonld_outcome(h)
+        assert r["outcome"] == o, h
+        if rec is not None:
+            assert flat(r) == (rec[0], *rec[1], rec[2]), h

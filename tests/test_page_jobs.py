@@ -4,60 +4,69 @@ import datetime as dt
 
 from corpuskit.plans import articles, ingest, pages
 
+import os
+
+import pytest
+
 from . import brute
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 def _meta(m):
     return (m["author"], m["title"], m["type"], m["URL"])
 
 
-def test_articles_jsonld(spark, sf001):
-    got = {r["page_id"]: (r["date"], _meta(r["metaData"]), r["txt"]) for r in articles.articles_jsonld(spark, sf001).collect()}
-    assert got == brute.articles(sf001, "jsonld")
+def test_articles_jsonld(spark, tables):
+    got = {r["page_id"]: (r["date"], _meta(r["metaData"]), r["txt"]) for r in articles.articles_jsonld(spark, tables).collect()}
+    assert got == brute.articles(tables, "jsonld")
 
 
-def test_articles_meta(spark, sf001):
-    got = {r["page_id"]: (r["date"], _meta(r["metaData"]), r["txt"]) for r in articles.articles_meta(spark, sf001).collect()}
-    assert got == brute.articles(sf001, "meta")
+def test_articles_meta(spark, tables):
+    got = {r["page_id"]: (r["date"], _meta(r["metaData"]), r["txt"]) for r in articles.articles_meta(spark, tables).collect()}
+    assert got == brute.articles(tables, "meta")
 
 
-def test_reject_articles(spark, sf001):
-    sites = brute.table(sf001, "sites").set_index("site_id")
+def test_reject_articles(spark, tables):
+    sites = brute.table(tables, "sites").set_index("site_id")
     expected = {}
-    for r in brute.distinct_pages(sf001).itertuples():
+    for r in brute.distinct_pages(tables).itertuples():
         if r.html is None:
             continue
         profile = sites.loc[r.site_id, "profile"]
         o, _ = brute.outcome(profile, r.html, sites.loc[r.site_id, "collection"], r.url)
         if o.startswith("bad_"):
             expected[r.page_id] = (profile, o)
-    got = {r["page_id"]: (r["profile"], r["reason"]) for r in articles.reject_articles(spark, sf001).collect()}
+    got = {r["page_id"]: (r["profile"], r["reason"]) for r in articles.reject_articles(spark, tables).collect()}
     assert got == expected and expected
 
 
-def test_jsonld_fields(spark, sf001):
+def test_jsonld_fields(spark, tables):
     expected = {}
-    for r in brute.distinct_pages(sf001).itertuples():
+    for r in brute.distinct_pages(tables).itertuples():
         if r.html is not None:
             f = brute.jsonld(r.html)
             expected[r.page_id] = (f["ok"],) + tuple(f.get(k) for k in ("section", "headline", "url", "date_published", "body"))
-    got = {r["page_id"]: tuple(r)[1:] for r in articles.jsonld_fields(spark, sf001).collect()}
+    got = {r["page_id"]: tuple(r)[1:] for r in articles.jsonld_fields(spark, tables).collect()}
     assert got == expected
 
 
-def test_jsonld_author(spark, sf001):
+def test_jsonld_author(spark, tables):
     expected = {}
-    for r in brute.distinct_pages(sf001).itertuples():
+    for r in brute.distinct_pages(tables).itertuples():
         if r.html is not None:
             f = brute.jsonld(r.html)
             if f["ok"]:
                 expected[r.page_id] = f["author"]
-    got = {r["page_id"]: r["author"] for r in articles.jsonld_author(spark, sf001).collect()}
+    got = {r["page_id"]: r["author"] for r in articles.jsonld_author(spark, tables).collect()}
     assert got == expected
 
 
-def test_links_in_container_and_by_class(spark, sf001):
-    index = brute.table(sf001, "index_pages")
+def test_links_in_container_and_by_class(spark, tables):
+    index = brute.table(tables, "index_pages")
     exp_c, exp_k = set(), set()
     for r in index.itertuples():
         if r.html is None:
@@ -65,22 +74,22 @@ def test_links_in_container_and_by_class(spark, sf001):
         page = brute.parse_page(r.html)
         exp_c |= {(r.index_id, i, h) for i, h in enumerate(brute.links(page, "jsonld"))}
         exp_k |= {(r.index_id, i, h) for i, h in enumerate(brute.links(page, "meta"))}
-    assert {tuple(x) for x in pages.links_in_container(spark, sf001).collect()} == exp_c
-    assert {tuple(x) for x in pages.links_by_class(spark, sf001).collect()} == exp_k
-    assert {tuple(x) for x in pages.first_n_links(spark, sf001, n=2).collect()} == {x for x in exp_c if x[1] < 2}
+    assert {tuple(x) for x in pages.links_in_container(spark, tables).collect()} == exp_c
+    assert {tuple(x) for x in pages.links_by_class(spark, tables).collect()} == exp_k
+    assert {tuple(x) for x in pages.first_n_links(spark, tables, n=2).collect()} == {x for x in exp_c if x[1] < 2}
 
 
-def test_ingest_all_sites(spark, sf001):
+def test_ingest_all_sites(spark, tables):
     got = {(r["index_url"], r["pos"]): (r["collection"], r["site_id"], r["page_id"], r["date"], _meta(r["metaData"]), r["txt"])
-           for r in ingest.ingest_all_sites(spark, sf001).collect()}
-    expected = brute.ingest(sf001, dt.date(2023, 7, 1), dt.date(2024, 12, 31))
+           for r in ingest.ingest_all_sites(spark, tables).collect()}
+    expected = brute.ingest(tables, dt.date(2023, 7, 1), dt.date(2024, 12, 31))
     assert got == expected and expected
 
 
-def test_write_articles_appends_everything(spark, sf001):
-    stored = brute.table(sf001, "stored_articles")
-    new = brute.ingest(sf001, dt.date(2023, 7, 1), dt.date(2024, 12, 31))
-    rows = ingest.write_articles(spark, sf001).collect()
+def test_write_articles_appends_everything(spark, tables):
+    stored = brute.table(tables, "stored_articles")
+    new = brute.ingest(tables, dt.date(2023, 7, 1), dt.date(2024, 12, 31))
+    rows = ingest.write_articles(spark, tables).collect()
     assert len(rows) == len(stored) + len(new)
     ids = [r["record_id"] for r in rows]
     assert len(set(ids)) == len(ids) and all(len(i) == 24 for i in ids)

@@ -1,5 +1,7 @@
 """Every job that has reference SQL returns the same rows as DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from corpuskit.plans import matrix, pages, store, words
@@ -45,15 +47,20 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(tables):
+    return duck(tables)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, sf001, con, name):
+def test_job_equals_reference_sql(spark, tables, con, name):
     job, sql = CASES[name]
-    got = job(spark, sf001).collect()
+    got = job(spark, tables).collect()
     assert same_rows(got, con.execute(sql).fetchall())
 
 
