@@ -1,12 +1,14 @@
-"""Join helpers: broadcast only behind a measured size."""
+"""Join helpers: broadcast only behind a measured size, salt only measured hot keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Row bound under which a lookup side is shipped to every task instead of shuffled.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# How many of the most frequent keys the skew check looks at (the list it returns is bounded by this).
+HOT_KEY_CANDIDATES = 64
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -14,7 +16,50 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
     The check reads at most ``max_rows + 1`` rows. Pass a materialised (checkpointed or small
     source) DataFrame so the check does not recompute an expensive plan. Above the bound the join
-    stays a shuffle join, where adaptive execution still splits skewed keys.
+    stays a shuffle join.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None, candidates: int = HOT_KEY_CANDIDATES) -> list:
+    """Keys of ``df[key]`` that hold more rows than one shuffle partition should.
+
+    One pass with a frequent-items sketch (merged per task, no shuffle by key); at most
+    ``candidates`` keys come back, so the list that reaches the driver is bounded.
+    """
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row = df.agg(F.count("*").alias("n"), F.expr(f"approx_top_k({key}, {int(candidates)})").alias("top")).first()
+    if not row["n"]:
+        return []
+    limit = row["n"] / max(1, partitions)
+    return [item["item"] for item in row["top"] if item["item"] is not None and item["count"] > limit]
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str, how: str = "inner",
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salts: int = 32) -> DataFrame:
+    """Join a large table to a lookup table on ``big_key = lookup_key`` without a hot reducer.
+
+    A lookup side measured under ``max_broadcast_rows`` is broadcast. Otherwise the keys of
+    ``big`` that would overload one shuffle partition are found with a sketch; rows of ``big``
+    with such a key are spread over ``salts`` sub-keys and the lookup rows of those keys are
+    copied once per sub-key, so no single task receives a hot key's rows. Other keys join as
+    usual. Column names of the two sides must not clash.
+    """
+    small = broadcast_if_small(lookup, max_broadcast_rows)
+    if small is not lookup:
+        return big.join(small, big[big_key] == small[lookup_key], how)
+    hot = hot_keys(big.select(big_key), big_key)
+    if not hot:
+        return big.join(lookup, big[big_key] == lookup[lookup_key], how)
+    hot_set = F.array(*[F.lit(h) for h in hot])
+    left = big.withColumn(
+        "_salt", F.when(F.array_contains(hot_set, F.col(big_key)), F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+        .otherwise(F.lit(0).cast("long"))
+    )
+    copies: Column = F.when(
+        F.array_contains(hot_set, F.col(lookup_key)), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    right = lookup.withColumn("_rsalt", F.explode(copies))
+    joined = left.join(right, (left[big_key] == right[lookup_key]) & (left["_salt"] == right["_rsalt"]), how)
+    return joined.drop("_salt", "_rsalt")

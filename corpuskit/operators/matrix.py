@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
 from ..session import reliable_checkpoint
-from .joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from .joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, join_lookup
 
 # Python workers need not have this package installed: its UDFs travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,10 +33,10 @@ def combine_entries(m: DataFrame) -> DataFrame:
 
 def matrix_products(a: DataFrame, b: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Every partial product ``A[i,j]·B[j,k]``: one row per matching pair of entries, ``(i, k, product)``."""
-    right = broadcast_if_small(b.select(F.col("i").alias("_bi"), F.col("j").alias("k"), F.col("v").alias("_bv")),
-                               max_broadcast_rows)
-    return a.join(right, a["j"] == right["_bi"]).select(
-        a["i"].alias("i"), F.col("k"), (a["v"] * F.col("_bv")).alias("product")
+    right = b.select(F.col("i").alias("_bi"), F.col("j").alias("k"), F.col("v").alias("_bv"))
+    left = a.select(F.col("i").alias("i"), F.col("j").alias("_aj"), F.col("v").alias("_av"))
+    return join_lookup(left, right, "_aj", "_bi", max_broadcast_rows=max_broadcast_rows).select(
+        "i", "k", (F.col("_av") * F.col("_bv")).alias("product")
     )
 
 
@@ -48,12 +48,13 @@ def matrix_multiply(a: DataFrame, b: DataFrame, max_broadcast_rows: int = DEFAUL
     A is not pre-aggregated: that would cost a full shuffle of A, while the partial aggregate
     after the join already merges its repeats per task.
     """
-    right = reliable_checkpoint(combine_entries(b))
-    right = broadcast_if_small(
-        right.select(F.col("i").alias("_bi"), F.col("j").alias("_bj"), F.col("v").alias("_bv")), max_broadcast_rows
+    right = reliable_checkpoint(combine_entries(b)).select(
+        F.col("i").alias("_bi"), F.col("j").alias("_bj"), F.col("v").alias("_bv")
+    )
+    left = a.select(F.col("i").alias("i"), F.col("j").alias("_aj"), F.col("v").alias("_av"))
+    pairs = join_lookup(left, right, "_aj", "_bi", max_broadcast_rows=max_broadcast_rows).select(
+        "i", F.col("_bj").alias("j"), (F.col("_av") * F.col("_bv")).alias("p")
     )
-    pairs = a.join(right, a["j"] == right["_bi"]).select(a["i"].alias("i"), F.col("_bj").alias("j"),
-                                                        (a["v"] * F.col("_bv")).alias("p"))
     return pairs.groupBy("i", "j").agg(F.sum("p").alias("v"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import tokens
 from ..session import reliable_checkpoint
-from .joins import broadcast_if_small
+from .joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def train_naive_bayes(train: DataFrame, label_col: str = "label", text_col: str
 
 
 def predict_naive_bayes(model: NaiveBayesModel, rows: DataFrame, id_col: str = "review_id",
-                        text_col: str = "text") -> DataFrame:
+                        text_col: str = "text", max_broadcast_rows: int | None = None) -> DataFrame:
     """``(id, predicted)`` for each row: the label with the larger score, the larger label on a tie.
 
     Tokens are first counted per (row, word), then joined to the vocabulary; words outside it
@@ -64,8 +64,11 @@ def predict_naive_bayes(model: NaiveBayesModel, rows: DataFrame, id_col: str = "
     per_word = rows.select(id_col, F.explode(tokens(text_col)).alias("word")).groupBy(id_col, "word").agg(
         F.count("*").alias("_n")
     )
-    lookup = broadcast_if_small(model.log_likelihood)
-    terms = per_word.join(lookup, "word").select(id_col, *[(F.col("_n") * F.col(_ll(c))).alias(_ll(c)) for c in model.labels])
+    lookup = model.log_likelihood.withColumnRenamed("word", "_word")
+    limit = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
+    terms = join_lookup(per_word, lookup, "word", "_word", **limit).select(
+        id_col, *[(F.col("_n") * F.col(_ll(c))).alias(_ll(c)) for c in model.labels]
+    )
     zeros = rows.select(id_col, *[F.lit(0.0).alias(_ll(c)) for c in model.labels])
     scores = terms.unionByName(zeros).groupBy(id_col).agg(
         *[(F.sum(_ll(c)) + F.lit(model.log_prior[c])).alias(_ll(c)) for c in model.labels]

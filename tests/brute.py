@@ -203,3 +203,34 @@ def ingest(root, first, last):
             if o == "article":
                 out[(url, pos)] = (collection, site_id, int(p.page_id)) + rec
     return out
+
+
+def coverage(root, first, last):
+    """site_id -> (periods, index_pages, links, linked_pages, articles, rejected)."""
+    sites = table(root, "sites").set_index("site_id")
+    index = table(root, "index_pages")
+    with_body = set(index[index.html.notna()].url)
+    index = index[index.html.notna()].sort_values(["fetched_at", "index_id"]).groupby("url").tail(1).set_index("url")
+    pages = distinct_pages(root)
+    pages = pages[pages.html.notna()].sort_values(["fetched_at", "page_id"]).groupby("url").tail(1).set_index("url")
+    out = {s: [0, 0, 0, 0, 0, set()] for s in sites.index}
+    for site_id, _, url in calendar(root, first, last):
+        c = out[site_id]
+        c[0] += 1
+        if url not in with_body:
+            continue
+        c[1] += 1
+        profile, collection = sites.loc[site_id, "profile"], sites.loc[site_id, "collection"]
+        hrefs = links(parse_page(index.loc[url, "html"]), profile)
+        hrefs = hrefs[:50] if profile == "jsonld" else hrefs
+        for href in hrefs:
+            c[2] += 1
+            if href not in pages.index:
+                continue
+            c[3] += 1
+            p = pages.loc[href]
+            o, _ = outcome(profile, p.html, collection, href)
+            c[4] += o == "article"
+            if o.startswith("bad_"):
+                c[5].add(int(p.page_id))
+    return {s: tuple(c[:5]) + (len(c[5]),) for s, c in out.items()}

@@ -135,3 +135,29 @@ def test_naive_bayes_matches_direct_model(spark):
             score[c] = prior + sum(math.log((cnt[w] + 1) / (len(toks) + len(vocab))) for w in WORD.findall(t) if w in vocab)
         expect[rid] = 1 if score[1] >= score[0] else 0
     assert got == expect
+
+
+def test_shuffle_routes_with_salted_hot_keys_match_broadcast(spark):
+    rng = np.random.default_rng(11)
+    # Column 3 of A is hot: most entries use it, so the shuffle route must salt it.
+    a_rows = [(int(i), 3 if rng.random() < 0.6 else int(rng.integers(0, 6)), int(rng.integers(0, 10))) for i in rng.integers(0, 40, 400)]
+    b_rows = [(int(j), int(k), int(rng.integers(0, 10))) for j in range(6) for k in range(5) if rng.random() < 0.7]
+    a, b = entries(spark, a_rows), entries(spark, b_rows)
+    fast = sorted(tuple(r) for r in M.matrix_multiply(a, b).collect())
+    salted = sorted(tuple(r) for r in M.matrix_multiply(a, b, max_broadcast_rows=0).collect())
+    assert fast == salted
+    assert sorted(tuple(r) for r in M.matrix_products(a, b).collect()) == sorted(
+        tuple(r) for r in M.matrix_products(a, b, max_broadcast_rows=0).collect()
+    )
+
+
+def test_naive_bayes_shuffle_route(spark, sf001):
+    from corpuskit.sources.tables import read_table
+
+    reviews = read_table(spark, sf001, "reviews")
+    train = reviews.filter((F.col("split") == "train") & F.col("text").isNotNull() & F.col("label").isNotNull())
+    test = reviews.filter((F.col("split") == "test") & F.col("text").isNotNull()).select("review_id", "text")
+    model = sentiment.train_naive_bayes(train.select("label", "text"))
+    fast = sorted(tuple(r) for r in sentiment.predict_naive_bayes(model, test).collect())
+    slow = sorted(tuple(r) for r in sentiment.predict_naive_bayes(model, test, max_broadcast_rows=0).collect())
+    assert fast == slow

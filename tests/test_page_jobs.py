@@ -93,3 +93,8 @@ def test_write_articles_appends_everything(spark, tables):
     assert len(rows) == len(stored) + len(new)
     ids = [r["record_id"] for r in rows]
     assert len(set(ids)) == len(ids) and all(len(i) == 24 for i in ids)
+
+
+def test_crawl_coverage_report(spark, tables):
+    got = {r["site_id"]: tuple(r)[3:] for r in ingest.crawl_coverage_report(spark, tables).collect()}
+    assert got == brute.coverage(tables, dt.date(2023, 7, 1), dt.date(2024, 12, 31))
