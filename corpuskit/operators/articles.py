@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import meta_date, normalize_date
-from ..functions.html import page_parser, spread_for_parsing
+from ..functions.html import page_parser
 from ..functions.text import clean_body, drop_newlines, py_strip
 from .joins import broadcast_if_small
+from .partitions import spread_small_input
 
 NO_AUTHOR = "No author found"
 NO_TITLE = "No title found"
@@ -71,7 +72,7 @@ def parse_article_pages(pages: DataFrame, first_tag: str | None = None) -> DataF
     """Add the parsed ``page`` struct to rows with a body; NULL bodies (failed fetches) drop first."""
     parse = page_parser(first_tag=first_tag, parts={"anchors", "metas", "paragraphs", "jsonld"} | (
         {"first_text"} if first_tag else set()))
-    return spread_for_parsing(pages.filter(F.col("html").isNotNull())).withColumn("page", parse(F.col("html")))
+    return spread_small_input(pages.filter(F.col("html").isNotNull())).withColumn("page", parse(F.col("html")))
 
 
 # ---------------------------------------------------------------- JSON-LD profile

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.html import page_parser, spread_for_parsing
+from ..functions.html import page_parser
 from .articles import JSONLD, META, SiteProfile
+from .partitions import spread_small_input
 
 
 def parse_index_pages(index_pages: DataFrame, container_tag: str = JSONLD.link_container_tag,
@@ -14,7 +15,7 @@ def parse_index_pages(index_pages: DataFrame, container_tag: str = JSONLD.link_c
     """Index fetches with a body, with their anchors parsed (``page.anchors``)."""
     parse = page_parser(container_tag=container_tag, container_class=container_class, first_tag=None,
                         parts={"anchors"})
-    return spread_for_parsing(index_pages.filter(F.col("html").isNotNull())).withColumn("page", parse(F.col("html")))
+    return spread_small_input(index_pages.filter(F.col("html").isNotNull())).withColumn("page", parse(F.col("html")))
 
 
 def container_hrefs(page: Column) -> Column:

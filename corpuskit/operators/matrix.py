@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 from ..session import reliable_checkpoint
 from .joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, join_lookup
+from .partitions import spread_small_input
 
 # Python workers need not have this package installed: its UDFs travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +35,7 @@ def combine_entries(m: DataFrame) -> DataFrame:
 def matrix_products(a: DataFrame, b: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Every partial product ``A[i,j]·B[j,k]``: one row per matching pair of entries, ``(i, k, product)``."""
     right = b.select(F.col("i").alias("_bi"), F.col("j").alias("k"), F.col("v").alias("_bv"))
-    left = a.select(F.col("i").alias("i"), F.col("j").alias("_aj"), F.col("v").alias("_av"))
+    left = spread_small_input(a.select(F.col("i").alias("i"), F.col("j").alias("_aj"), F.col("v").alias("_av")))
     return join_lookup(left, right, "_aj", "_bi", max_broadcast_rows=max_broadcast_rows).select(
         "i", "k", (F.col("_av") * F.col("_bv")).alias("product")
     )
@@ -51,7 +52,7 @@ def matrix_multiply(a: DataFrame, b: DataFrame, max_broadcast_rows: int = DEFAUL
     right = reliable_checkpoint(combine_entries(b)).select(
         F.col("i").alias("_bi"), F.col("j").alias("_bj"), F.col("v").alias("_bv")
     )
-    left = a.select(F.col("i").alias("i"), F.col("j").alias("_aj"), F.col("v").alias("_av"))
+    left = spread_small_input(a.select(F.col("i").alias("i"), F.col("j").alias("_aj"), F.col("v").alias("_av")))
     pairs = join_lookup(left, right, "_aj", "_bi", max_broadcast_rows=max_broadcast_rows).select(
         "i", F.col("_bj").alias("j"), (F.col("_av") * F.col("_bv")).alias("p")
     )
@@ -120,7 +121,7 @@ def dense_rows_times(rows: DataFrame, b: DataFrame, inner: int, cols: int,
                 raise ValueError(f"entry ({r['i']}, {r['j']}) outside a {inner} x {cols} matrix")
             dense[r["i"], r["j"]] = r["v"]
         matrix_bc = rows.sparkSession.sparkContext.broadcast(dense)
-        return rows.select("i", _dense_product_udf(matrix_bc)("row").alias("row"))
+        return spread_small_input(rows.select("i", "row")).select("i", _dense_product_udf(matrix_bc)("row").alias("row"))
     product = matrix_multiply(matrix_to_entries(rows), b)
     present = rows.select("i")
     dense_rows = matrix_to_rows(product, cols)

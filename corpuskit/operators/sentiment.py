@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.text import tokens
 from ..session import reliable_checkpoint
 from .joins import join_lookup
+from .partitions import spread_small_input
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,9 @@ def train_naive_bayes(train: DataFrame, label_col: str = "label", text_col: str
     total_rows = sum(rows_per_label.values())
     log_prior = {c: math.log(rows_per_label[c] / total_rows) for c in labels}
 
-    counts = train.select(label_col, F.explode(tokens(text_col)).alias("word")).groupBy("word").pivot(
+    counts = spread_small_input(train.select(label_col, text_col)).select(
+        label_col, F.explode(tokens(text_col)).alias("word")
+    ).groupBy("word").pivot(
         label_col, list(labels)
     ).count()
     counts = reliable_checkpoint(counts.fillna(0, subset=[str(c) for c in labels]))
@@ -61,7 +64,9 @@ def predict_naive_bayes(model: NaiveBayesModel, rows: DataFrame, id_col: str = "
     add nothing. Every row also contributes a zero term so rows without known words still get
     their prior-only prediction.
     """
-    per_word = rows.select(id_col, F.explode(tokens(text_col)).alias("word")).groupBy(id_col, "word").agg(
+    per_word = spread_small_input(rows.select(id_col, text_col)).select(
+        id_col, F.explode(tokens(text_col)).alias("word")
+    ).groupBy(id_col, "word").agg(
         F.count("*").alias("_n")
     )
     lookup = model.log_likelihood.withColumnRenamed("word", "_word")

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from ..functions.text import tokens
 from ..session import reliable_checkpoint
+from .partitions import spread_small_input
 
 
 def tokenize(df: DataFrame, text_col: str = "text", id_col: str = "review_id") -> DataFrame:
     """One row per token: ``(id, pos, token)``, positions from 0 in text order."""
+    df = spread_small_input(df.select(id_col, text_col))
     return df.select(F.col(id_col), F.posexplode(tokens(text_col)).alias("pos", "token")).select(
         id_col, F.col("pos").cast("int").alias("pos"), "token"
     )
@@ -24,6 +26,7 @@ def tokenize(df: DataFrame, text_col: str = "text", id_col: str = "review_id") -
 def word_tokens(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """One row per token occurrence, as ``word``, with optional carried columns."""
     keep = keep or []
+    df = spread_small_input(df.select(*keep, text_col))
     return df.select(*keep, F.explode(tokens(text_col)).alias("word"))
 
 
@@ -91,7 +94,7 @@ def vocabulary_size(df: DataFrame, text_col: str = "text") -> DataFrame:
     One pass: every row's first token also marks the row, so the per-word aggregate carries
     all three totals and no second scan or join is needed.
     """
-    toks = df.select(F.posexplode(tokens(text_col)).alias("pos", "word"))
+    toks = spread_small_input(df.select(text_col)).select(F.posexplode(tokens(text_col)).alias("pos", "word"))
     per_word = toks.groupBy("word").agg(
         F.count("*").alias("_n"), F.count(F.when(F.col("pos") == 0, True)).alias("_first")
     )
