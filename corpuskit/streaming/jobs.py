@@ -58,13 +58,13 @@ def start_ingest_articles(pages: DataFrame, sites: DataFrame, store: str, reject
                           available_now: bool = True) -> StreamingQuery:
     """Extract articles from arriving fetches by each site's profile; each page_id is emitted once.
 
-    Seen fetches live in the deduplication state of the checkpoint. Every batch appends its
-    articles to the store by collection and its rejects to a side table.
+    Seen page ids live in the deduplication state of the checkpoint, whatever the arrival order.
+    Every batch appends its articles to the store by collection and its rejects to a side table.
     """
     lookup = F.broadcast(sites.select("site_id", "profile", "collection"))
-    fresh = pages.filter(F.col("html").isNotNull()).withWatermark("fetched_at", LATE_FETCH_WATERMARK).dropDuplicates(
-        ["page_id", "fetched_at"]
-    )
+    # Rows may arrive in any order, however late, so seen page ids are kept without a watermark;
+    # on a large stream use a disk-backed state store (RocksDB) for them.
+    fresh = pages.filter(F.col("html").isNotNull()).dropDuplicates(["page_id"])
     outcomes = A.page_outcomes(A.parse_article_pages(fresh.join(lookup, "site_id")))
     write_articles = epoch_writer(store, ["collection"])
     write_rejects = epoch_writer(rejects)

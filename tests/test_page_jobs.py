@@ -98,3 +98,29 @@ def test_write_articles_appends_everything(spark, tables):
 def test_crawl_coverage_report(spark, tables):
     got = {r["site_id"]: tuple(r)[3:] for r in ingest.crawl_coverage_report(spark, tables).collect()}
     assert got == brute.coverage(tables, dt.date(2023, 7, 1), dt.date(2024, 12, 31))
+
+
+def snapshot_transport(root):
+    """A transport that answers from the snapshot tables: each URL's latest fetch with a body."""
+    bodies = {}
+    for name in ("index_pages", "article_pages"):
+        t = brute.table(root, name)
+        t = t[t.html.notna()].sort_values(["fetched_at", t.columns[0]]).groupby("url").tail(1)
+        bodies.update({r.url: (int(r.status), r.html) for r in t.itertuples()})
+
+    def transport(url, timeout):
+        if url not in bodies:
+            raise ConnectionError("no route to host")
+        status, html = bodies[url]
+        return status, html.encode("utf-8"), "utf-8"
+
+    return transport
+
+
+def test_live_crawl_matches_ingest_of_the_snapshot(spark, sf0001):
+    from corpuskit.plans import crawl
+
+    got = {(r["index_url"], r["pos"]): (r["collection"], r["site_id"], r["date"], _meta(r["metaData"]), r["txt"])
+           for r in crawl.crawl_live_archive(spark, sf0001, transport=snapshot_transport(sf0001)).collect()}
+    expected = {k: v[:2] + v[3:] for k, v in brute.ingest(sf0001, dt.date(2023, 7, 1), dt.date(2024, 12, 31)).items()}
+    assert got == expected and expected
