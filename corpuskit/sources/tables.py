@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ARTICLE_META = T.StructType(
@@ -120,3 +121,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if "://" not in path and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def text_scan(spark: SparkSession, path: str, fmt: str = "parquet", text_col: str = "text") -> DataFrame:
+    """Load a corpus in any Spark file format and keep only its text column, as ``text``.
+
+    Only that column is read from columnar formats (the projection reaches the scan).
+    """
+    return spark.read.format(fmt).load(path).select(F.col(text_col).alias("text"))
