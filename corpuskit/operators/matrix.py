@@ -164,13 +164,19 @@ def power_iteration(b: DataFrame, n: int, tol: float = 1e-13, max_iter: int = 10
     """
     spark = b.sparkSession
     identity = spark.range(n).select(F.col("id").alias("i"), F.col("id").alias("j"), F.lit(1).cast("long").alias("v"))
-    shifted = broadcast_if_small(reliable_checkpoint(combine_entries(b.select("i", "j", "v").unionByName(identity))))
+    shifted = reliable_checkpoint(combine_entries(b.select("i", "j", "v").unionByName(identity))).select(
+        F.col("i").alias("_mi"), F.col("j").alias("_mj"), F.col("v").alias("_mv")
+    )
 
     def times(vec: DataFrame, col: str, scale: float) -> DataFrame:
+        # The vector has n rows, a known bound: broadcast it and stream the matrix when n fits,
+        # else join it as a lookup (hot matrix columns are salted).
         right = vec.select(F.col("i").alias("_j"), F.col(col).alias("_xj"))
-        return shifted.join(right, shifted["j"] == F.col("_j")).groupBy(shifted["i"].alias("i")).agg(
-            (F.sum(shifted["v"] * F.col("_xj")) / F.lit(scale)).alias("z")
-        )
+        if n <= DEFAULT_BROADCAST_ROWS:
+            pairs = shifted.join(F.broadcast(right), F.col("_mj") == F.col("_j"))
+        else:
+            pairs = join_lookup(shifted, right, "_mj", "_j", max_broadcast_rows=0)
+        return pairs.groupBy(F.col("_mi").alias("i")).agg((F.sum(F.col("_mv") * F.col("_xj")) / F.lit(scale)).alias("z"))
 
     x = reliable_checkpoint(spark.range(n).select(F.col("id").alias("i"), F.lit(1.0 / np.sqrt(n)).alias("x")))
     scale = 1.0
