@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .articles import NO_AUTHOR, NO_TITLE
 from ..functions.dates import NO_DATE
-from ..functions.text import trim_script_prefix, trim_trailer
+from ..functions.text import py_strip, tokens, trim_script_prefix, trim_trailer
 
 FLAT_COLUMNS = ["url", "record_id", "collection", "date", "author", "title", "type", "txt", "inserted_at"]
 
@@ -79,6 +79,53 @@ def author_article_counts(store: DataFrame) -> DataFrame:
     )
 
 
+def author_name_variants(store: DataFrame) -> DataFrame:
+    """Author spellings that differ only by surrounding white space or case, per collection.
+
+    One row per spelling: ``(collection, author_key, author, articles, variants)``, where
+    ``author_key`` is the name stripped as Python strips and lower-cased, ``articles`` counts the
+    spelling's distinct article URLs and ``variants`` the spellings sharing the key (always more
+    than one). Spellings are first reduced to one row each, so a prolific author costs one row per
+    task before the shuffle, and no group is collected into a list.
+    """
+    named = store.filter(F.col("metaData.author") != NO_AUTHOR)
+    forms = named.groupBy("collection", F.col("metaData.author").alias("author")).agg(
+        F.countDistinct("metaData.URL").alias("articles")
+    ).withColumn("author_key", F.lower(py_strip(F.col("author"))))
+    shared = forms.groupBy("collection", "author_key").agg(F.count("*").alias("variants")).filter(
+        F.col("variants") > 1
+    )
+    return forms.join(shared, ["collection", "author_key"]).select(
+        "collection", "author_key", "author", "articles", "variants"
+    )
+
+
+# A word is non-ASCII when it holds any character above U+007F.
+NON_ASCII = r"[^\x00-\x7F]"
+
+
+def language_mix(store: DataFrame) -> DataFrame:
+    """Per collection: how many records have mostly (over half) non-ASCII words, and word totals.
+
+    Words are the tokens of the word-count jobs. A record without words counts as not mostly
+    non-ASCII. Everything is computed per record inside the scan; only per-collection partial
+    sums are shuffled.
+    """
+    words = tokens(F.col("txt"))
+    per_record = store.select(
+        "collection", F.size(words).alias("_n"),
+        F.size(F.filter(words, lambda w: w.rlike(NON_ASCII))).alias("_na"),
+    )
+    mostly = F.count(F.when(F.col("_na") * 2 > F.col("_n"), True))
+    return per_record.groupBy("collection").agg(
+        F.count("*").alias("records"),
+        mostly.alias("mostly_non_ascii"),
+        (mostly / F.count("*")).alias("share_mostly_non_ascii"),
+        F.sum("_n").cast("long").alias("words"),
+        F.sum("_na").cast("long").alias("non_ascii_words"),
+    )
+
+
 def trimmed_texts(store: DataFrame, trailer: bool) -> DataFrame:
     """``(record_id, txt)`` with the script prefix cut, and the trailer too when ``trailer``."""
     t = trim_script_prefix(F.col("txt"))

@@ -121,6 +121,19 @@ def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
     return P.crawl_frontier(links, read_table(spark, root, "article_pages"))
 
 
+def index_link_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per refetch of an index URL: links, and links added and removed since the previous fetch.
+
+    Links are taken by each site's profile, uncapped, so a cap does not hide growth.
+    """
+    index_pages = read_table(spark, root, "index_pages")
+    fetches = index_pages.filter(F.col("html").isNotNull()).select("index_id", "site_id", "url", "fetched_at")
+    sites = read_table(spark, root, "sites")
+    parsed = A.with_site(L.parse_index_pages(index_pages), sites)
+    links = L.explode_links(parsed, L.profile_hrefs(F.col("page"), F.col("profile")), ["index_id"])
+    return P.index_link_growth(fetches, links)
+
+
 LATEST_PAGE_SNAPSHOT_SQL = """
 WITH d AS (SELECT DISTINCT ON (page_id) * FROM article_pages),
      ranked AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn

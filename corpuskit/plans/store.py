@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.text import PY_SPACE_CLASS
 from ..operators import store as S
 from ..session import run_dir
 from ..sources.tables import read_table
@@ -39,6 +40,16 @@ def author_article_counts(spark: SparkSession, root: str) -> DataFrame:
     return S.author_article_counts(_store(spark, root))
 
 
+def author_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Author spellings per collection that differ only by surrounding white space or case."""
+    return S.author_name_variants(_store(spark, root))
+
+
+def page_language_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection, the share of stored records whose text is mostly non-ASCII words."""
+    return S.language_mix(_store(spark, root))
+
+
 def trim_script_prefix(spark: SparkSession, root: str) -> DataFrame:
     """Stored texts cut to start at their last code residue."""
     return S.trimmed_texts(_store(spark, root), trailer=False)
@@ -92,6 +103,28 @@ SELECT collection, metaData.author AS author, CAST(count(DISTINCT metaData.URL)
 FROM stored_articles WHERE metaData.author <> 'No author found' GROUP BY collection, metaData.author
 """
 
+AUTHOR_NAME_VARIANTS_SQL = f"""
+WITH forms AS (
+  SELECT collection, metaData.author AS author,
+         lower(regexp_replace(metaData.author, '^{PY_SPACE_CLASS}+|{PY_SPACE_CLASS}+$', '', 'g')) AS author_key,
+         CAST(count(DISTINCT metaData.URL) AS BIGINT) AS articles
+  FROM stored_articles WHERE metaData.author <> 'No author found' GROUP BY collection, metaData.author)
+SELECT f.collection, f.author_key, f.author, f.articles, v.variants
+FROM forms f JOIN (SELECT collection, author_key, CAST(count(*) AS BIGINT) AS variants
+                   FROM forms GROUP BY collection, author_key HAVING count(*) > 1) v
+  ON f.collection = v.collection AND f.author_key = v.author_key
+"""
+
+PAGE_LANGUAGE_MIX_SQL = r"""
+SELECT collection, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE 2 * na > n) AS BIGINT) AS mostly_non_ascii,
+       count(*) FILTER (WHERE 2 * na > n) / count(*) AS share_mostly_non_ascii,
+       CAST(sum(n) AS BIGINT) AS words, CAST(sum(na) AS BIGINT) AS non_ascii_words
+FROM (SELECT collection, len(w) AS n, len(list_filter(w, lambda x: regexp_matches(x, '[^\x00-\x7F]'))) AS na
+      FROM (SELECT collection, regexp_extract_all(coalesce(txt, ''), '[\p{L}\p{N}_]+') AS w FROM stored_articles))
+GROUP BY collection
+"""
+
 _PREFIX_CUT = """CASE WHEN strpos(txt, '});') > 0
   THEN '});' || split_part(txt, '});', len(string_split(txt, '});'))) ELSE txt END"""
 

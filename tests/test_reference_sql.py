@@ -42,6 +42,8 @@ CASES = {
     "field_coverage_report": (store.field_coverage_report, store.FIELD_COVERAGE_REPORT_SQL),
     "articles_per_day": (store.articles_per_day, store.ARTICLES_PER_DAY_SQL),
     "author_article_counts": (store.author_article_counts, store.AUTHOR_ARTICLE_COUNTS_SQL),
+    "author_name_variants": (store.author_name_variants, store.AUTHOR_NAME_VARIANTS_SQL),
+    "page_language_mix": (store.page_language_mix, store.PAGE_LANGUAGE_MIX_SQL),
     "trim_script_prefix": (store.trim_script_prefix, store.TRIM_SCRIPT_PREFIX_SQL),
     "trim_trailer": (store.trim_trailer, store.TRIM_TRAILER_SQL),
 }
