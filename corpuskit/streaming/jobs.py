@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import tokens
 from ..operators import articles as A
+from ..operators.joins import broadcast_if_small
 from ..session import run_dir
 from ..sources.tables import read_table, stream_table
 from .sinks import current_rows, epoch_writer
@@ -61,7 +62,8 @@ def start_ingest_articles(pages: DataFrame, sites: DataFrame, store: str, reject
     Seen page ids live in the deduplication state of the checkpoint, whatever the arrival order.
     Every batch appends its articles to the store by collection and its rejects to a side table.
     """
-    lookup = F.broadcast(sites.select("site_id", "profile", "collection"))
+    # Sites are a batch table: broadcast them after a row count, else join them by a shuffle.
+    lookup = broadcast_if_small(sites.select("site_id", "profile", "collection"))
     # Rows may arrive in any order, however late, so seen page ids are kept without a watermark;
     # on a large stream use a disk-backed state store (RocksDB) for them.
     fresh = pages.filter(F.col("html").isNotNull()).dropDuplicates(["page_id"])
