@@ -187,7 +187,8 @@ def power_iteration(b: DataFrame, n: int, tol: float = 1e-13, max_iter: int = 10
         z = reliable_checkpoint(z)
         norm = float(np.sqrt(z.agg(F.sum(F.col("z") * F.col("z"))).first()[0]))
         scale = norm ** (1.0 / steps_per_check) * scale
-        x_new = reliable_checkpoint(z.select("i", (F.col("z") / F.lit(norm)).alias("x")))
+        # z is materialised, so the normalised vector is a projection of it with a short lineage.
+        x_new = z.select("i", (F.col("z") / F.lit(norm)).alias("x"))
         moved = x_new.join(x.select("i", F.col("x").alias("_old")), "i", "full_outer").agg(
             F.max(F.abs(F.coalesce(F.col("x"), F.lit(0.0)) - F.coalesce(F.col("_old"), F.lit(0.0))))
         ).first()[0]
