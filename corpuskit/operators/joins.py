@@ -53,8 +53,11 @@ def join_lookup(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str
     if not hot:
         return big.join(lookup, big[big_key] == lookup[lookup_key], how)
     hot_set = F.array(*[F.lit(h) for h in hot])
+    # The salt hashes the row with its input split's index: stable when a task is retried, and
+    # copies of one row from different splits still spread over the salts.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *big.columns), F.lit(salts))
     left = big.withColumn(
-        "_salt", F.when(F.array_contains(hot_set, F.col(big_key)), F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+        "_salt", F.when(F.array_contains(hot_set, F.col(big_key)), salt)
         .otherwise(F.lit(0).cast("long"))
     )
     copies: Column = F.when(
