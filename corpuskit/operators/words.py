@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import tokens
 from ..session import reliable_checkpoint
-from .partitions import spread_small_input
+from .partitions import sorted_positions, spread_small_input
 
 
 def tokenize(df: DataFrame, text_col: str = "text", id_col: str = "review_id") -> DataFrame:
@@ -60,31 +60,11 @@ def top_words_per_group(counts: DataFrame, by: list[str], k: int = 10) -> DataFr
 def sort_word_counts(counts: DataFrame) -> DataFrame:
     """The whole vocabulary in rank order, with a unique 1-based ``rank``.
 
-    A global window would move every word into one task. Instead the counts are range-partitioned
-    and sorted on ``(count desc, word)``, each row gets its position inside its partition, and a
-    partition's offset is the number of rows in the partitions before it. The offsets table has
-    one row per partition, so broadcasting it is bounded by the partition count.
+    A global window would move every word into one task; positions come from a range-partitioned
+    sort instead (:func:`sorted_positions`).
     """
-    ordered = counts.orderBy(F.desc("count"), F.asc("word"))
-    tagged = reliable_checkpoint(
-        ordered.select(
-            "word",
-            "count",
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
-    )
-    sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
-    offsets = sizes.select(
-        "_part",
-        "_first",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    ).fillna(0, subset=["_before"])
-    ranked = tagged.join(F.broadcast(offsets), "_part").select(
-        (F.col("_before") + (F.col("_id") - F.col("_first")) + 1).cast("long").alias("rank"),
-        "word",
-        "count",
-    )
+    ranked = sorted_positions(counts.select("word", "count"), F.desc("count"), F.asc("word"), name="rank")
+    ranked = ranked.select("rank", "word", "count")
     return ranked.orderBy("rank")
 
 

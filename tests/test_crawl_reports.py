@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import regex
 from pyspark.sql import functions as F
 
+from corpuskit.operators import pages as P
 from corpuskit.operators import store as S
 from corpuskit.plans import pages as PP
 from corpuskit.plans import store as SP
@@ -141,3 +143,31 @@ def test_index_link_growth_runs_on_odd_tables(spark, data_dir):
     rows = got.collect()
     assert all(r["links_added"] <= r["links"] for r in rows)
     assert got.filter(F.col("previous_index_id").isNull()).count() == 0
+
+
+def test_link_growth_of_a_url_fetched_many_times(spark):
+    rng = random.Random(5)
+    # One made-up index URL holds most fetches; each fetch sees a random subset of 12 links.
+    fetches, links = [], []
+    for iid in range(400):
+        url = "https://a.example/hot" if iid < 300 else f"https://a.example/u{iid % 20}"
+        fetches.append((iid, 1, url, T0 + dt.timedelta(minutes=rng.randrange(200))))
+        links += [(iid, f"/l{j}") for j in rng.sample(range(12), rng.randrange(0, 6))]
+    got = P.index_link_growth(
+        spark.createDataFrame(fetches, "index_id long, site_id long, url string, fetched_at timestamp").repartition(6),
+        spark.createDataFrame(links, "index_id long, href string"),
+    ).collect()
+
+    sets = {}
+    for iid, href in links:
+        sets.setdefault(iid, set()).add(href)
+    by_url = {}
+    for iid, sid, url, ts in fetches:
+        by_url.setdefault(url, []).append((ts, iid, sid))
+    want = []
+    for url, fs in by_url.items():
+        fs.sort()
+        for (_, pid, _), (ts, iid, sid) in zip(fs, fs[1:]):
+            now, before = sets.get(iid, set()), sets.get(pid, set())
+            want.append((url, sid, iid, ts, pid, len(now), len(now - before), len(before - now)))
+    assert same_rows(got, want)

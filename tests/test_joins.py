@@ -1,10 +1,11 @@
-"""The skew-aware lookup join returns exactly what a plain join returns."""
+"""Skew-safe building blocks: the lookup join equals a plain join, positions equal a sort."""
 
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from corpuskit.operators.joins import hot_keys, join_lookup
+from corpuskit.operators.partitions import sorted_positions
 
 
 def test_hot_key_with_identical_rows_joins_like_a_plain_join(spark):
@@ -38,3 +39,14 @@ def test_identical_hot_rows_spread_over_salts(spark):
             spark.conf.set(k, v)
     assert sum(r["count"] for r in per_task) == 800
     assert len(per_task) > 1
+
+
+def test_sorted_positions_follow_a_sort_with_a_hot_key(spark):
+    # Half of the rows share key "hot"; ties inside it are broken by the second column.
+    rows = [("hot", i % 97, i) for i in range(1000)] + [(f"k{i % 30}", i % 7, 1000 + i) for i in range(1000)]
+    rows += [(None, 1, 5000), ("hot", 3, 5001)]
+    df = spark.createDataFrame(rows, "k string, t int, id int").repartition(5)
+    got = sorted((r["position"], r["id"]) for r in sorted_positions(df, "k", "t", "id").collect())
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1], r[2]))
+    assert [i for _, i in got] == [r[2] for r in want]
+    assert [p for p, _ in got] == list(range(1, len(rows) + 1))
