@@ -126,6 +126,27 @@ def language_mix(store: DataFrame) -> DataFrame:
     )
 
 
+def text_length_stats(store: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per collection: records, empty texts, mean length and approximate length percentiles.
+
+    Lengths are in characters. The percentiles (median, 90th, 99th) come from a mergeable
+    quantile sketch of at most ``accuracy`` entries per group, combined map-side, so a large
+    collection is never gathered in one task; the rank error is at most ``1 / accuracy``.
+    """
+    n = F.length("txt")
+    return store.groupBy("collection").agg(
+        F.count("*").alias("records"),
+        F.count(F.when(n == 0, True)).alias("empty"),
+        F.avg(n).alias("mean_length"),
+        F.percentile_approx(n, [0.5, 0.9, 0.99], accuracy).alias("_q"),
+        F.max(n).alias("max_length"),
+    ).select(
+        "collection", "records", "empty", "mean_length",
+        F.col("_q")[0].alias("median_length"), F.col("_q")[1].alias("p90_length"),
+        F.col("_q")[2].alias("p99_length"), "max_length",
+    )
+
+
 def trimmed_texts(store: DataFrame, trailer: bool) -> DataFrame:
     """``(record_id, txt)`` with the script prefix cut, and the trailer too when ``trailer``."""
     t = trim_script_prefix(F.col("txt"))

@@ -50,6 +50,11 @@ def page_language_mix(spark: SparkSession, root: str) -> DataFrame:
     return S.language_mix(_store(spark, root))
 
 
+def article_length_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection, how long stored texts are: counts, empties, mean and percentiles."""
+    return S.text_length_stats(_store(spark, root))
+
+
 def trim_script_prefix(spark: SparkSession, root: str) -> DataFrame:
     """Stored texts cut to start at their last code residue."""
     return S.trimmed_texts(_store(spark, root), trailer=False)

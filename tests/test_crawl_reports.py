@@ -171,3 +171,31 @@ def test_link_growth_of_a_url_fetched_many_times(spark):
             now, before = sets.get(iid, set()), sets.get(pid, set())
             want.append((url, sid, iid, ts, pid, len(now), len(now - before), len(before - now)))
     assert same_rows(got, want)
+
+
+def test_text_length_stats_match_python(spark):
+    rng = random.Random(9)
+    texts = ["", "", None, "a", "ab", "x" * 50] + ["y" * rng.randrange(0, 400) for _ in range(300)]
+    rows = store_rows([(f"r{i}", "C1" if i % 3 else "C2", "a", f"u{i}", t) for i, t in enumerate(texts)])
+    got = {r["collection"]: r for r in S.text_length_stats(spark.createDataFrame(rows, STORE_TYPE)).collect()}
+
+    for coll in ("C1", "C2"):
+        mine = [r[4] for r in rows if r[1] == coll]
+        lengths = sorted(len(t) for t in mine if t is not None)
+        r = got[coll]
+        assert r["records"] == len(mine)
+        assert r["empty"] == sum(1 for t in mine if t == "")
+        assert abs(r["mean_length"] - sum(lengths) / len(lengths)) < 1e-9
+        assert r["max_length"] == lengths[-1]
+        n = len(lengths)
+        for p, v in ((0.5, r["median_length"]), (0.9, r["p90_length"]), (0.99, r["p99_length"])):
+            # The returned length is a real value whose rank is within the sketch's error of p.
+            below = sum(1 for x in lengths if x < v)
+            upto = sum(1 for x in lengths if x <= v)
+            assert v in lengths
+            assert below <= p * n + n / 10_000 and upto >= p * n - n / 10_000
+
+
+def test_text_length_stats_on_odd_tables(spark, data_dir):
+    rows = SP.article_length_stats(spark, os.path.join(data_dir, "odd")).collect()
+    assert rows and all(r["median_length"] <= r["p90_length"] <= r["p99_length"] <= r["max_length"] for r in rows)
