@@ -65,7 +65,7 @@ def start_ingest_articles(pages: DataFrame, sites: DataFrame, store: str, reject
     # Sites are a batch table: broadcast them after a row count, else join them by a shuffle.
     lookup = broadcast_if_small(sites.select("site_id", "profile", "collection"))
     # Rows may arrive in any order, however late, so seen page ids are kept without a watermark;
-    # on a large stream use a disk-backed state store (RocksDB) for them.
+    # they live in the disk-backed RocksDB state store that build_session configures.
     fresh = pages.filter(F.col("html").isNotNull()).dropDuplicates(["page_id"])
     outcomes = A.page_outcomes(A.parse_article_pages(fresh.join(lookup, "site_id")))
     write_articles = epoch_writer(store, ["collection"])
