@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, simhash
+from . import bpe, sharding, simhash, warc
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -36,3 +36,16 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to a seekable WARC archive and read back."""
+    pages = warc.archive_pages(_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards of near equal bytes."""
+    placed = sharding.assign_shards(_table(spark, root, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
