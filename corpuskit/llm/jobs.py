@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, sharding, simhash, warc
+from . import bpe, decontaminate, sharding, simhash, token_counts, topk, warc
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -49,3 +49,19 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.assign_shards(_table(spark, root, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain an item of the benchmark, with the share of it that they hold."""
+    return decontaminate.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best other vectors of every vector whose id is divisible by 20."""
+    found = topk.exact_top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def section_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of every line of every document."""
+    return token_counts.section_token_counts(_table(spark, root, "documents"), vocabulary_path())
