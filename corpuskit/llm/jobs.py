@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, decontaminate, sharding, simhash, token_counts, topk, warc
+from . import bpe, decontaminate, quality, sharding, simhash, token_counts, topk, toxicity, warc
 
 VOCABULARY = "byte_bpe_50k.json"
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
+# Labels of these documents are kept for measuring and never learned from.
+HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,3 +69,23 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def section_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every line of every document."""
     return token_counts.section_token_counts(_table(spark, root, "documents"), vocabulary_path())
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of every document and the labelled documents that speak for it."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    index = toxicity.learn_examples(docs, labels.where(f"NOT ({HELD_OUT})"))
+    return toxicity.score_toxicity(docs, index).select(
+        "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence",
+    )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, combined from its content and its metadata."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = quality.learn_quality(docs, labels.where(f"NOT ({HELD_OUT})"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"), "content_score", "metadata_score",
+    )
