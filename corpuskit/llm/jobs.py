@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, decontaminate, quality, sharding, simhash, token_counts, topk, toxicity, warc
+from . import bpe, decontaminate, quality, sharding, simhash, substrings, token_counts, topk, toxicity, warc
 
 VOCABULARY = "byte_bpe_50k.json"
 TOXIC_FROM = 0.3
@@ -89,3 +89,10 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"), "content_score", "metadata_score",
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts of every document and the digest of what is left without repeated passages."""
+    cut = substrings.drop_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))

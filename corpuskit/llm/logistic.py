@@ -24,7 +24,8 @@ class Logistic:
 
 def fit(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 30) -> Logistic:
     """Newton's method with a ridge on all weights; one class alone gives low or high scores."""
-    mean, scale = rows.mean(axis=0), rows.std(axis=0) + 1e-9
+    mean, spread = rows.mean(axis=0), rows.std(axis=0)
+    scale = np.where(spread > 1e-6, spread, 1.0)  # a feature without spread in these rows has no say
     design = np.column_stack([np.ones(len(rows)), (rows - mean) / scale])
     penalty = np.full(design.shape[1], ridge)
     penalty[0] = 1e-2
