@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 NO_DATE = "No date found"
 
 # Full creation-time shape accepted for meta-tag pages: seconds precision and an explicit offset.
-META_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]([01]\d|2[0-3]):?[0-5]\d)$"
+META_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]([01]\d|2[0-3]):?[0-5]\d)\z"
 
 
 def _col(c: Column | str) -> Column:

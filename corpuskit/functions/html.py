@@ -110,6 +110,14 @@ class _PageParser(HTMLParser):
     def handle_pi(self, data: str) -> None:
         self._flush()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """An unknown or unfinished ``<![`` section ends at the next ``>``, as in the HTML standard."""
+        try:
+            end = super().parse_marked_section(i, report)
+        except AssertionError:
+            end = -1
+        return end if end >= 0 else self.parse_bogus_comment(i)
+
     def _close_paragraph(self) -> None:
         stripped = "".join(n.strip() for n in self.p_nodes)
         self.paragraphs.append({"id": self.p_id, "text": stripped})
@@ -209,11 +217,8 @@ def parse_page(html: str | None, container_tag: str = "main", container_class: s
     if html is None:
         return None
     p = _PageParser(container_tag, container_class, first_tag, parts)
-    try:
-        p.feed(html)
-        p.close()
-    except Exception:
-        pass  # keep what was read before the parser gave up
+    p.feed(html)
+    p.close()
     return p.finish()
 
 

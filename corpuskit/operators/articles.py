@@ -27,16 +27,19 @@ NO_TITLE = "No title found"
 REJECT_REASONS = ("bad_json", "bad_author", "bad_headline", "bad_date")
 
 # Top-level JSON-LD keys. Values are read as strings (a non-string value keeps its compact JSON
-# text, a repeated key keeps its last value); author and headline are read a second time as
-# variants so their JSON type stays visible.
+# text, a repeated key keeps its last value); author and headline are each read a second time as
+# a variant so their JSON type stays visible. A variant can't hold an object that repeats a key, so
+# a failed read means an object or array.
 JSONLD_SCHEMA = (
     "struct<articleSection: string, headline: string, url: string, datePublished: string, "
     "articleBody: string, author: string, _corrupt_record: string>"
 )
-JSONLD_TYPES_SCHEMA = "struct<headline: variant, author: variant, _corrupt_record: string>"
+_TYPE_SCHEMA = "struct<{0}: variant, _corrupt_record: string>"
 JSONLD_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
-# One JSON object and nothing else around it but JSON white space.
-JSON_OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+# The parser stops after the first value. Read as the first of two array items, an object with
+# anything behind it leaves the array broken or of another size.
+JSON_OBJECT_START = r"^[ \t\n\r]*\{"
+_END = "end of script"
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,6 @@ class SiteProfile:
 JSONLD = SiteProfile("jsonld", link_container_tag="main", link_container_class="MonthPage", links_per_index=50,
                      sections=("news", "politics"))
 META = SiteProfile("meta", link_class="SiteMapArticleList-link")
-PROFILES = {JSONLD.name: JSONLD, META.name: META}
 
 
 def with_site(pages: DataFrame, sites: DataFrame) -> DataFrame:
@@ -82,15 +84,22 @@ def jsonld_parsed(page: Column) -> Column:
     return F.from_json(page["jsonld"], JSONLD_SCHEMA, JSONLD_OPTIONS)
 
 
-def jsonld_types(page: Column) -> Column:
-    return F.from_json(page["jsonld"], JSONLD_TYPES_SCHEMA, JSONLD_OPTIONS)
+def typed_field(json: Column, name: str) -> Column:
+    """A top-level field as a variant, with ``_corrupt_record`` set when it repeats a key inside."""
+    return F.from_json(json, _TYPE_SCHEMA.format(name), JSONLD_OPTIONS)
+
+
+def _untyped(field: Column) -> Column:
+    return field.isNull() | field["_corrupt_record"].isNotNull()
 
 
 def jsonld_ok(page: Column, parsed: Column) -> Column:
     """True when the first JSON-LD script holds exactly one JSON object."""
     raw = page["jsonld"]
+    items = F.from_json(F.concat(F.lit("["), raw, F.lit(f', "{_END}"]')), "array<string>", JSONLD_OPTIONS)
     return F.coalesce(
-        raw.isNotNull() & raw.rlike(JSON_OBJECT_SHAPE) & parsed.isNotNull() & parsed["_corrupt_record"].isNull(),
+        raw.rlike(JSON_OBJECT_START) & parsed["_corrupt_record"].isNull() & (F.size(items) == 2)
+        & (F.get(items, 1) == _END),
         F.lit(False),
     )
 
@@ -158,7 +167,8 @@ def page_fields(parsed: DataFrame) -> DataFrame:
         F.coalesce(page["jsonld_scripts"] > 0, F.lit(False)).alias("j_has_script"),
         page["jsonld"].alias("_raw"),
         jsonld_parsed(page).alias("_j"),
-        jsonld_types(page).alias("_jt"),
+        typed_field(page["jsonld"], "author").alias("_ja"),
+        typed_field(page["jsonld"], "headline").alias("_jh"),
         F.size(page["paragraphs"]).alias("m_paragraphs"),
         is_paywalled(page).alias("m_paywalled"),
         first_meta_content(page, "property", "og:title").alias("_title"),
@@ -166,17 +176,14 @@ def page_fields(parsed: DataFrame) -> DataFrame:
         first_meta_content(page, "itemprop", "dateCreated").alias("_date"),
         body_after_marker(page).alias("m_body"),
     )
-    j, jt = F.col("_j"), F.col("_jt")
+    j, ja, jh = F.col("_j"), F.col("_ja"), F.col("_jh")
     s2 = s1.select(
         *keep, "j_has_script", "m_paragraphs", "m_paywalled", "m_body",
         jsonld_ok(F.struct(F.col("_raw").alias("jsonld")), j).alias("j_ok"),
         *[_text_or_empty(j[k]).alias(f"_{k}") for k in ("articleSection", "headline", "url", "datePublished", "articleBody")],
         j["author"].alias("_a_text"),
-        j["headline"].alias("_h_text"),
-        (jt.isNotNull() & jt["_corrupt_record"].isNull()).alias("_typed"),
-        jt["author"].alias("_a"), _type(jt["author"]).alias("_a_type"), _type(jt["headline"]).alias("_h_type"),
-        F.try_variant_get(jt["author"], "$[0]", "variant").alias("_a_first"),
-        F.size(F.try_variant_get(jt["author"], "$", "array<variant>")).alias("_a_items"),
+        _untyped(ja).alias("_a_untyped"), _untyped(jh).alias("_h_untyped"),
+        ja["author"].alias("_a"), _type(ja["author"]).alias("_a_type"), _type(jh["headline"]).alias("_h_type"),
         F.coalesce(F.col("_title"), F.lit(NO_TITLE)).alias("m_title"),
         F.coalesce(F.col("_author"), F.lit(NO_AUTHOR)).alias("m_author"),
         meta_date(F.col("_date")).alias("m_date"),
@@ -184,39 +191,26 @@ def page_fields(parsed: DataFrame) -> DataFrame:
         else F.lit(None).cast("string").alias("m_type"),
         (F.col("url") if "url" in keep else F.lit(None).cast("string")).alias("m_url"),
     )
-    s3 = s2.withColumn("_a_name", F.try_variant_get(F.col("_a_first"), "$.name", "variant")).withColumn(
-        "_a_first_type", _type(F.col("_a_first"))
-    ).withColumn(
-        "_a_first_text", F.get(F.from_json(F.col("_a_text"), "array<string>"), 0)
-    )
-    t, name = F.col("_a_type"), F.col("_a_name")
+    t, untyped = F.col("_a_type"), F.col("_a_untyped")
+    # The compact JSON text of a list that starts with an object; that object's name is read by itself.
+    lists_object = (untyped | t.startswith("ARRAY")) & F.col("_a_text").startswith("[{")
+    first = F.when(lists_object, F.get(F.from_json(F.col("_a_text"), "array<string>"), 0))
+    s3 = s2.withColumn("_a_first", typed_field(first, "name")).withColumn("_a_listed", lists_object)
+    name = F.col("_a_first")["name"]
     name_type = _type(name)
-    falsy = (
+    falsy = ~untyped & (
         F.col("_a").isNull() | (t == "VOID")
         | ((t == "BOOLEAN") & (F.col("_a").cast("string") == "false"))
         | (t.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)") & (F.col("_a").cast("double") == 0))
         | ((t == "STRING") & (F.col("_a").cast("string") == ""))
-        | (t.startswith("ARRAY") & (F.col("_a_items") == 0))
-        | (t == "OBJECT<>")
-    )
-    from_name = F.when(name.isNull() | (name_type == "VOID"), F.lit("")).when(
-        name_type == "STRING", py_strip(name.cast("string"))
-    )
-    typed_author = F.when(falsy, F.lit(NO_AUTHOR)).when(
-        t.startswith("ARRAY") & F.col("_a_first_type").startswith("OBJECT"), from_name
-    )
-    # When the typed read fails (a repeated key inside a nested value), the author is read from
-    # its JSON text: the last occurrence of a repeated key wins, as in the string read.
-    a_text, first_text = F.col("_a_text"), F.col("_a_first_text")
-    text_name = F.from_json(first_text, "struct<name: string>")["name"]
-    text_author = F.when(a_text.isNull() | a_text.isin("", "false", "0", "[]", "{}"), F.lit(NO_AUTHOR)).when(
-        a_text.startswith("[") & first_text.startswith("{"), F.coalesce(py_strip(text_name), F.lit(""))
+        | F.col("_a_text").isin("[]", "{}")
     )
-    author = F.when(F.col("_typed"), typed_author).otherwise(text_author)
+    from_name = F.when(_untyped(F.col("_a_first")), F.lit(None).cast("string")).when(
+        name.isNull() | (name_type == "VOID"), F.lit("")
+    ).when(name_type == "STRING", py_strip(name.cast("string")))
+    author = F.when(falsy, F.lit(NO_AUTHOR)).when(F.col("_a_listed"), from_name)
     h_type = F.col("_h_type")
-    headline_bad = F.when(
-        F.col("_typed"), h_type.isNotNull() & (h_type != "VOID") & (h_type != "STRING")
-    ).otherwise(F.col("_h_text").startswith("[") | F.col("_h_text").startswith("{"))
+    headline_bad = F.col("_h_untyped") | (h_type.isNotNull() & (h_type != "VOID") & (h_type != "STRING"))
     ok = F.col("j_ok")
     s4 = s3.select(
         *keep, "j_has_script", "j_ok",

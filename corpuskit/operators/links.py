@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.html import page_parser
-from .articles import JSONLD, META, SiteProfile
+from .articles import JSONLD, META
 from .partitions import spread_small_input
 
 
@@ -67,7 +67,3 @@ def join_links_to_pages(links: DataFrame, latest_pages: DataFrame, columns: list
     """Each link with its page's ``columns`` (NULL when the href has no page), matched byte for byte."""
     right = latest_pages.select(F.col("url").alias("_url"), *columns)
     return links.join(right, links["href"] == right["_url"], "left").drop("_url")
-
-
-def profile_of(profile: SiteProfile | str) -> SiteProfile:
-    return profile if isinstance(profile, SiteProfile) else {JSONLD.name: JSONLD, META.name: META}[profile]

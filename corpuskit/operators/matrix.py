@@ -97,10 +97,15 @@ def _dense_product_udf(matrix_bc):
         left = np.stack(rows.to_numpy()).astype(np.int64)
         if left.shape[1] != m.shape[0]:
             raise ValueError(f"row length {left.shape[1]} does not match {m.shape[0]} matrix rows")
-        bound = np.abs(left).astype(np.float64) @ np.abs(m).astype(np.float64)
-        if bound.size and bound.max() >= 2.0**62:
-            raise OverflowError("dense row product overflows 64-bit integers")
-        return pd.Series(list(left @ m))
+        bound = np.abs(left.astype(np.float64)) @ np.abs(m.astype(np.float64))
+        product = left @ m
+        # Rows that may pass 64 bits are multiplied again with whole numbers of any size.
+        for row in np.flatnonzero((bound >= 2.0**62).any(axis=1)):
+            exact = left[row].astype(object) @ m.astype(object)
+            if any(not -(2**63) <= v < 2**63 for v in exact):
+                raise OverflowError("dense row product overflows 64-bit integers")
+            product[row] = exact.astype(np.int64)
+        return pd.Series(list(product))
 
     return times_matrix
 
@@ -111,17 +116,21 @@ def dense_rows_times(rows: DataFrame, b: DataFrame, inner: int, cols: int,
 
     When B fits the dense bound it is built once, broadcast, and every task multiplies its rows
     with NumPy: no shuffle at all. Otherwise the rows go through entries, the sparse product and
-    densification again, which is all joins and aggregates.
+    densification again, which is all joins and aggregates. Both ways raise for an entry of B
+    outside its shape, a row of another length and a result beyond 64 bits.
     """
+    inside = F.col("i").between(0, inner - 1) & F.col("j").between(0, cols - 1)
+    place = F.format_string(f"entry (%d, %d) outside a {inner} x {cols} matrix", "i", "j")
+    b = b.select(F.when(inside, F.col("i")).otherwise(F.raise_error(place)).alias("i"), "j", "v")
     cells = combine_entries(b)
     if inner * cols <= max_dense_cells and cells.limit(max_dense_cells + 1).count() <= max_dense_cells:
         dense = np.zeros((inner, cols), dtype=np.int64)
         for r in cells.toLocalIterator():
-            if not (0 <= r["i"] < inner and 0 <= r["j"] < cols):
-                raise ValueError(f"entry ({r['i']}, {r['j']}) outside a {inner} x {cols} matrix")
             dense[r["i"], r["j"]] = r["v"]
         matrix_bc = rows.sparkSession.sparkContext.broadcast(dense)
         return spread_small_input(rows.select("i", "row")).select("i", _dense_product_udf(matrix_bc)("row").alias("row"))
+    length = F.format_string(f"row length %d does not match {inner} matrix rows", F.size("row"))
+    rows = rows.select("i", F.when(F.size("row") == inner, F.col("row")).otherwise(F.raise_error(length)).alias("row"))
     product = matrix_multiply(matrix_to_entries(rows), b)
     present = rows.select("i")
     dense_rows = matrix_to_rows(product, cols)
@@ -160,7 +169,8 @@ def power_iteration(b: DataFrame, n: int, tol: float = 1e-13, max_iter: int = 10
     ``steps_per_check`` steps run in one plan (scaled by the last eigenvalue estimate so values
     stay near 1), then the vector is checkpointed, normalised and compared with the vector before
     those steps; only two scalars per check reach the driver. Stops when no entry moves by more
-    than ``tol``. The eigenvalue is the Rayleigh quotient of the final vector.
+    than ``tol`` and raises if that takes more than ``max_iter`` steps, as it can for a matrix whose
+    second eigenvalue is close to the first. The eigenvalue is the Rayleigh quotient of the final vector.
     """
     spark = b.sparkSession
     identity = spark.range(n).select(F.col("id").alias("i"), F.col("id").alias("j"), F.lit(1).cast("long").alias("v"))
@@ -195,6 +205,8 @@ def power_iteration(b: DataFrame, n: int, tol: float = 1e-13, max_iter: int = 10
         x = x_new
         if moved <= tol:
             break
+    else:
+        raise ArithmeticError(f"no convergence within {max_iter} steps: entries still move by {moved:.1e}")
     mx = times(x, "x", 1.0)
     rayleigh = mx.join(x, "i").agg(F.sum(F.col("z") * F.col("x"))).first()[0]
     return x.select("i", "x", F.lit(float(rayleigh) - 1.0).alias("lambda"))

@@ -90,7 +90,7 @@ def top_words_per_collection(spark: SparkSession, root: str, k: int = 10) -> Dat
 
 def top_words_per_month(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of each publication month (``YYYY/MM``) of the store."""
-    store = read_table(spark, root, "stored_articles").filter(F.col("date").rlike(r"^\d{4}/\d{2}/\d{2}$"))
+    store = read_table(spark, root, "stored_articles").filter(F.col("date").rlike(r"^\d{4}/\d{2}/\d{2}\z"))
     store = store.select(F.substring("date", 1, 7).alias("month"), F.col("txt").alias("text"))
     return words.top_words_per_group(words.word_count(store, by=["month"]), ["month"], k)
 

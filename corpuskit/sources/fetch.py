@@ -3,8 +3,8 @@
 URLs are spread over tasks by host and a hash slot, so each host sees at most
 ``per_host_parallelism`` concurrent tasks however large the cluster is, and a host with a very
 large share of the URLs is still split into that many tasks. Each task fetches its URLs with
-its own transport and retries timeouts and connection errors; a URL that never answers becomes
-a row with NULL ``status`` and ``html`` and the last error. HTTP error pages (404, 503, ...)
+its own transport and retries timeouts and connection errors; a URL that never answers, or that is
+no valid address, becomes a row with NULL ``status`` and ``html`` and the last error. HTTP error pages (404, 503, ...)
 are responses and keep their body.
 
 Fetching is a side effect inside a lazy plan, so write the result (for instance with
@@ -13,6 +13,7 @@ Fetching is a side effect inside a lazy plan, so write the result (for instance
 
 from __future__ import annotations
 
+import http.client
 import sys
 import urllib.error
 import urllib.request
@@ -31,7 +32,9 @@ FETCH_SCHEMA = "url string, status int, html string, attempts int, error string,
 # A transport takes (url, timeout seconds) and returns (status, body bytes, charset or None).
 Transport = Callable[[str, float], tuple[int, bytes, str | None]]
 
-RETRYABLE = (TimeoutError, ConnectionError, urllib.error.URLError, OSError)
+RETRYABLE = (TimeoutError, ConnectionError, urllib.error.URLError, OSError, http.client.HTTPException)
+# A task returns its rows whenever their bodies reach this many characters.
+CHUNK_CHARS = 8 << 20
 
 
 def urllib_transport(url: str, timeout: float) -> tuple[int, bytes, str | None]:
@@ -56,25 +59,37 @@ def decode_body(body: bytes, charset: str | None) -> str:
 
 
 def fetch_one(url: str, transport: Transport, attempts: int, timeout: float) -> dict:
-    last_error = None
+    last_error, attempt = None, 0
     for attempt in range(1, attempts + 1):
         try:
             status, body, charset = transport(url, timeout)
             return {"url": url, "status": status, "html": decode_body(body, charset), "attempts": attempt, "error": None}
+        except ValueError as e:  # relative, malformed or non-ASCII: trying again can't help
+            last_error = f"{type(e).__name__}: {e}"
+            break
         except RETRYABLE as e:
             last_error = f"{type(e).__name__}: {e}"
-    return {"url": url, "status": None, "html": None, "attempts": attempts, "error": last_error}
+    return {"url": url, "status": None, "html": None, "attempts": attempt, "error": last_error}
 
 
 def _fetcher(transport: Transport, attempts: int, timeout: float):
+    def table(rows: list[dict]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=["url", "status", "html", "attempts", "error", "fetched_at"])
+        out["status"] = pd.array([r["status"] for r in rows], dtype="Int32")
+        out["attempts"] = pd.array(out["attempts"], dtype="Int32")
+        return out
+
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [fetch_one(u, transport, attempts, timeout) for u in batch["url"]]
-            out = pd.DataFrame(rows, columns=["url", "status", "html", "attempts", "error"])
-            out["status"] = pd.array(out["status"], dtype="Int32")
-            out["attempts"] = pd.array(out["attempts"], dtype="Int32")
-            out["fetched_at"] = pd.Timestamp.now(tz="UTC")
-            yield out
+            rows, size = [], 0
+            for url in batch["url"]:
+                rows.append(fetch_one(url, transport, attempts, timeout) | {"fetched_at": pd.Timestamp.now(tz="UTC")})
+                size += len(rows[-1]["html"] or "")
+                if size >= CHUNK_CHARS:
+                    yield table(rows)
+                    rows, size = [], 0
+            if rows:
+                yield table(rows)
 
     return fetch_batches
 

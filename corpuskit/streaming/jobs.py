@@ -20,9 +20,6 @@ from ..session import run_dir
 from ..sources.tables import read_table, stream_table
 from .sinks import current_rows, epoch_writer
 
-# Fetches can arrive up to about four months late; event-time state is kept a little longer.
-LATE_FETCH_WATERMARK = "180 days"
-
 
 def start_word_count(reviews: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running word counts of the train split, kept in ``table`` (one update folder per batch)."""
@@ -41,10 +38,14 @@ def word_counts_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_fetch_hourly_counts(pages: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Fetches and failures per site and UTC hour; repeated fetches count once, late ones still count."""
-    distinct = pages.select("page_id", "site_id", "fetched_at", F.col("html").isNull().alias("_failed")).withWatermark(
-        "fetched_at", LATE_FETCH_WATERMARK
-    ).dropDuplicates(["page_id", "fetched_at"])
+    """Fetches and failures per site and UTC hour; repeated fetches count once, late ones still count.
+
+    A backfill can bring fetches of any age, so seen page ids and hourly counts are kept without a
+    watermark, in the disk-backed RocksDB state store that ``build_session`` configures.
+    """
+    distinct = pages.select("page_id", "site_id", "fetched_at", F.col("html").isNull().alias("_failed")).dropDuplicates(
+        ["page_id"]
+    )
     counts = distinct.groupBy("site_id", F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count("*").alias("fetches"), F.count(F.when(F.col("_failed"), True)).alias("failed")
     ).select("site_id", F.col("w.start").alias("hour"), "fetches", "failed")

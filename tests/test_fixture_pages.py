@@ -31,6 +31,12 @@ def test_unclosed_paragraphs_and_script_markup():
     assert [(p["id"], p["text"]) for p in page["paragraphs"]] == [("MainContent", "x"), (None, "abc"), (None, "e")]
 
 
+@pytest.mark.parametrize("odd", ["<![foo[ x ]]>", "<![foo x>", "<![ >", "<![if x>", "<!DOCTYPE [>", "<!x>", "<?x>", "</ >"])
+def test_text_after_odd_declarations_is_kept(odd):
+    page = parse_page(f"<p>a</p>{odd}<p>b</p>")
+    assert [p["text"] for p in page["paragraphs"]][::len(page["paragraphs"]) - 1] == ["a", "b"]
+
+
 def jsonld_page(obj=None, raw=None, second=None):
     body = raw if raw is not None else json.dumps(obj).replace("</", "<\\/")
     extra = f'<script type="application/ld+json">{json.dumps(second)}</script>' if second else ""
@@ -146,6 +152,15 @@ EDGE_JSON = [
     '  {"articleSection":"news","articleBody":"x","datePublished":"2024-01-01"}  ',
     '{"articleSection":"news","author":[{"name":" \\u2003Ann\\n"}],"headline":5,"articleBody":"x"}',
     "",
+    '{"articleSection":"news","articleBody":"x","datePublished":"2024-01-01"} {"b":1}',
+    '{"articleSection":"news","articleBody":"x","datePublished":"2024-01-01"} }',
+    '{"articleSection":"news","articleBody":"x","datePublished":"2024-01-01"}] [',
+    '{"articleSection":"news","author":[{"name":7,"name":8}],"articleBody":"x","datePublished":"2024-01-01"}',
+    '{"articleSection":"news","author":[{"a":{"b":1,"b":2},"name":"Ann"}],"headline":"[Video] x","articleBody":"x","datePublished":"2024-01-01"}',
+    '{"articleSection":"news","author":[{"a":1,"a":2}],"headline":7,"articleBody":"x","datePublished":"2024-01-01"}',
+    '{"articleSection":"news","author":[{"name":{"b":1,"b":2}}],"articleBody":"x","datePublished":"2024-01-01"}',
+    '{"articleSection":"news","headline":{"b":1,"b":2},"articleBody":"x","datePublished":"2024-01-01"}',
+    '{"articleSection":"news","author":"[{1}]","articleBody":"x","datePublished":"2024-01-01"}',
     '{"a": {"b": 1, "b": 2}, "articleSection":"politics","articleBody":" ","datePublished":"2024-02-29T10:00:00Z"}',
     '{"articleSection":"news","author":[5],"articleBody":"x","datePublished":"2024-01-01"}',
     '{"articleSection":"news","author":true,"articleBody":"x","datePublished":"2024-01-01"}',

@@ -50,6 +50,22 @@ def test_dense_rows_both_routes_match_numpy(spark):
         assert got == {i: [int(x) for x in (d @ b)[i]] for i in range(6)}
 
 
+@pytest.mark.parametrize("cells", [M.DEFAULT_DENSE_CELLS, 0])
+def test_dense_rows_at_the_limits_of_64_bits(spark, cells):
+    rows = spark.createDataFrame([(0, [2**61, 0]), (1, [-(2**62), 1])], "i long, row array<long>")
+    times = lambda b, inner=2: {r["i"]: r["row"] for r in M.dense_rows_times(rows, entries(spark, b), inner, 1, max_dense_cells=cells).collect()}
+    assert times([(0, 0, 2)]) == {0: [2**62], 1: [-(2**63)]}
+    for b, inner in (([(0, 0, 4)], 2), ([(0, 5, 1)], 2), ([(2, 0, 1)], 2), ([(0, 0, 1)], 3)):
+        with pytest.raises(Exception):
+            times(b, inner)
+
+
+def test_power_iteration_raises_without_convergence(spark):
+    ring = entries(spark, [(i, (i + 1) % 12, 1 + i % 2) for i in range(12)])
+    with pytest.raises(ArithmeticError):
+        M.power_iteration(ring, 12, max_iter=8)
+
+
 def test_matrix_to_rows_rejects_wide_entries(spark):
     with pytest.raises(Exception):
         M.matrix_to_rows(entries(spark, [(0, 3, 1)]), 3).collect()

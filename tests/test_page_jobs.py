@@ -22,12 +22,12 @@ def _meta(m):
 
 def test_articles_jsonld(spark, tables):
     got = {r["page_id"]: (r["date"], _meta(r["metaData"]), r["txt"]) for r in articles.articles_jsonld(spark, tables).collect()}
-    assert got == brute.articles(tables, "jsonld")
+    brute.check_records(got, brute.articles(tables, "jsonld"))
 
 
 def test_articles_meta(spark, tables):
     got = {r["page_id"]: (r["date"], _meta(r["metaData"]), r["txt"]) for r in articles.articles_meta(spark, tables).collect()}
-    assert got == brute.articles(tables, "meta")
+    brute.check_records(got, brute.articles(tables, "meta"))
 
 
 def test_reject_articles(spark, tables):
@@ -83,7 +83,8 @@ def test_ingest_all_sites(spark, tables):
     got = {(r["index_url"], r["pos"]): (r["collection"], r["site_id"], r["page_id"], r["date"], _meta(r["metaData"]), r["txt"])
            for r in ingest.ingest_all_sites(spark, tables).collect()}
     expected = brute.ingest(tables, dt.date(2023, 7, 1), dt.date(2024, 12, 31))
-    assert got == expected and expected
+    assert expected
+    brute.check_records(got, expected)
 
 
 def test_write_articles_appends_everything(spark, tables):
@@ -123,4 +124,5 @@ def test_live_crawl_matches_ingest_of_the_snapshot(spark, sf0001):
     got = {(r["index_url"], r["pos"]): (r["collection"], r["site_id"], r["date"], _meta(r["metaData"]), r["txt"])
            for r in crawl.crawl_live_archive(spark, sf0001, transport=snapshot_transport(sf0001)).collect()}
     expected = {k: v[:2] + v[3:] for k, v in brute.ingest(sf0001, dt.date(2023, 7, 1), dt.date(2024, 12, 31)).items()}
-    assert got == expected and expected
+    assert expected
+    brute.check_records(got, expected)

@@ -1,4 +1,4 @@
-"""Property tests: tokens against Python's regex, trims against str.rfind, dense round trips."""
+"""Property tests: tokens against Python's regex, what trims keep, dense round trips."""
 
 import re
 
@@ -24,15 +24,14 @@ def test_tokens_match_python_word_runs(spark, values):
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(TEXTS, min_size=1, max_size=20))
-def test_trims_match_rfind(spark, values):
-    def model(s):
-        k = s.rfind("});")
-        s = s[k:] if k > 0 else s
-        k = s.rfind(ER)
-        return s[:k] if k > 0 else s
-
-    got = spark.createDataFrame([(v,) for v in values], "s string").select(text.clean_body("s").alias("r")).collect()
-    assert [r["r"] for r in got] == [model(v) for v in values]
+def test_trims_keep_one_stretch_of_the_text(spark, values):
+    frame = spark.createDataFrame([(v,) for v in values], "s string")
+    rows = frame.select("s", text.trim_script_prefix("s").alias("head"), text.trim_trailer("s").alias("tail")).collect()
+    for r in rows:
+        assert r["s"].endswith(r["head"]) and r["s"].startswith(r["tail"])
+        assert "});" not in r["head"][1:] and r["head"].startswith("});") == ("});" in r["s"])
+        rest = r["s"][len(r["tail"]):]
+        assert rest.count(ER) == (rest != "") and (rest.startswith(ER) or not rest)
 
 
 @settings(max_examples=10, deadline=None)

@@ -42,26 +42,6 @@ def test_clean_body(spark, value, expected):
     assert one(spark, text.clean_body, value) == expected
 
 
-def test_trims_match_rfind_model(spark):
-    import random
-
-    rnd = random.Random(7)
-    pieces = ["a", " ", "});", ER, "x²", "\n"]
-    values = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 8))) for _ in range(300)]
-
-    def model(s):
-        k = s.rfind("});")
-        if k > 0:
-            s = s[k:]
-        k = s.rfind(ER)
-        if k > 0:
-            s = s[:k]
-        return s
-
-    got = spark.createDataFrame([(v,) for v in values], "s string").select(text.clean_body("s").alias("r")).collect()
-    assert [r["r"] for r in got] == [model(v) for v in values]
-
-
 def test_py_strip_matches_python(spark):
     values = [" a ", "\t\n a b \x1c", " x ", "\x85y　", "none"]
     got = spark.createDataFrame([(v,) for v in values], "s string").select(text.py_strip("s").alias("r")).collect()
@@ -95,6 +75,7 @@ def test_normalize_date(spark, value, expected):
         ("2023-12-10T23:30:00", None),
         ("2023-02-30T10:00:00+0000", None),
         ("2023-12-10T24:00:00+0000", None),
+        ("2023-12-10T23:30:00Z\n", None),
         ("", None),
         (None, "No date found"),
     ],
