@@ -210,3 +210,35 @@ def power_iteration(b: DataFrame, n: int, tol: float = 1e-13, max_iter: int = 10
     mx = times(x, "x", 1.0)
     rayleigh = mx.join(x, "i").agg(F.sum(F.col("z") * F.col("x"))).first()[0]
     return x.select("i", "x", F.lit(float(rayleigh) - 1.0).alias("lambda"))
+
+
+def singular_vectors(a: DataFrame, cols: int, k: int, max_dense_cells: int = DEFAULT_DENSE_CELLS) -> DataFrame:
+    """The ``k`` largest singular values of a tall matrix A and their right directions.
+
+    Returns ``(rank, j, singular_value, x)``, one row per rank and column. Tasks add up A'A from
+    their own rows; only that ``cols x cols`` table, whatever the number of A's rows, is brought
+    together and decomposed. More than ``max_dense_cells`` cells raise, as does an entry of A outside
+    the columns.
+    """
+    if cols * cols > max_dense_cells:
+        raise ValueError(f"{cols} columns need more than {max_dense_cells} cells")
+
+    def gram(batches):
+        total = np.zeros((cols, cols))
+        for batch in batches:
+            if len(batch):
+                rows = np.stack(batch["row"].to_numpy()).astype(np.float64)
+                total += rows.T @ rows
+        yield pd.DataFrame({"j": np.arange(cols), "row": list(total)})
+
+    parts = matrix_to_rows(a, cols).select("row").mapInPandas(gram, "j long, row array<double>")
+    cells = parts.select("j", F.posexplode("row").alias("c", "v")).groupBy("j", "c").agg(F.sum("v").alias("v"))
+    found = cells.toPandas()
+    square = np.zeros((cols, cols))
+    square[found["j"], found["c"]] = found["v"]
+    values, directions = np.linalg.eigh(square)
+    rows = [
+        (rank, j, float(np.sqrt(max(values[-rank], 0.0))), float(directions[j, -rank]))
+        for rank in range(1, min(k, cols) + 1) for j in range(cols)
+    ]
+    return a.sparkSession.createDataFrame(rows, "rank long, j long, singular_value double, x double")

@@ -7,10 +7,13 @@ task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .articles import NO_AUTHOR, NO_TITLE
+from .partitions import sorted_positions
 from ..functions.dates import NO_DATE
 from ..functions.text import py_strip, tokens, trim_script_prefix, trim_trailer
 
@@ -55,6 +58,33 @@ def duplicate_stored_articles(store: DataFrame) -> DataFrame:
     return per_url.filter(F.col("records") > 1)
 
 
+def article_revision_changes(store: DataFrame) -> DataFrame:
+    """What changed between consecutive stored versions of each article URL.
+
+    Versions are ordered by ``(inserted_at, record_id)``; a record equal to the one before it gives no
+    row, and records without a URL take no part. Texts are compared by digest, so none is shuffled.
+    Each version finds the one before it by its position in a range-partitioned sort, so a URL stored
+    very often is spread over many tasks.
+    """
+    named = flatten(store).where("url <> ''").select(
+        "url", "inserted_at", "record_id", "collection", "date", "author", "title", "type",
+        F.sha2(F.col("txt").cast("binary"), 256).alias("txt"), F.length("txt").cast("long").alias("length"),
+    )
+    placed = sorted_positions(named, "url", "inserted_at", "record_id")
+    old, new = placed.withColumn("position", F.col("position") + 1).alias("old"), placed.alias("new")
+    pairs = new.join(old, (F.col("new.position") == F.col("old.position")) & (F.col("new.url") == F.col("old.url")))
+
+    def changed(field: str) -> Column:
+        return ~F.col(f"new.{field}").eqNullSafe(F.col(f"old.{field}"))
+
+    any_change = reduce(Column.__or__, [changed(f) for f in ("collection", "date", "author", "title", "type", "txt")])
+    return pairs.where(any_change).select(
+        "new.record_id", "new.url", F.col("old.record_id").alias("previous_record_id"),
+        *[changed(f).alias(f"{f}_changed") for f in ("title", "author", "date", "txt")],
+        F.col("old.length").alias("old_length"), F.col("new.length").alias("new_length"),
+    )
+
+
 def field_coverage_report(store: DataFrame) -> DataFrame:
     """Per collection: records, and how many carry each missing-field sentinel or an empty text."""
     return store.groupBy("collection").agg(

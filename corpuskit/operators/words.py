@@ -57,6 +57,37 @@ def top_words_per_group(counts: DataFrame, by: list[str], k: int = 10) -> DataFr
     return ranked.filter(F.col("rank") <= k).select(*by, "rank", "word", "count")
 
 
+def trending_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each month whose share rose most significantly over the month before.
+
+    ``counts`` has ``(month, word, count)`` with months as ``YYYY/MM``. The score is the
+    log-likelihood ratio of the word's two counts against equal shares in both months. Returns
+    ``(month, rank, word, count, previous_count, score)`` for months that follow a month with words.
+    """
+    following = F.date_format(F.add_months(F.to_date("month", "yyyy/MM"), 1), "yyyy/MM")
+    none = F.lit(0).cast("long")
+
+    def with_month_before(df: DataFrame, value: str, keys: list[str], now: str, before: str) -> DataFrame:
+        # Each count goes to its own month and, as the earlier count, to the next one: no self join.
+        sides = F.array(F.struct(F.col("month").alias("m"), F.col(value).alias("a"), none.alias("b")),
+                        F.struct(following.alias("m"), none.alias("a"), F.col(value).alias("b")))
+        return df.select(*keys, F.explode(sides).alias("s")).groupBy(F.col("s.m").alias("month"), *keys).agg(
+            F.sum("s.a").alias(now), F.sum("s.b").alias(before))
+
+    counts = reliable_checkpoint(counts)
+    months = with_month_before(counts.groupBy("month").agg(F.sum("count").alias("_n")), "_n", [], "_a", "_b")
+    words = with_month_before(counts, "count", ["word"], "count", "previous_count").where("count > 0")
+    # One row per calendar month, so its size is bounded.
+    both = words.join(F.broadcast(months.where("_a > 0 AND _b > 0")), "month")
+    a, b, all_a, all_b = (F.col(c) for c in ("count", "previous_count", "_a", "_b"))
+    share = (a + b) / (all_a + all_b)
+    fell = F.when(b > 0, b * F.log(b / (share * all_b))).otherwise(0.0)
+    rose = both.where(a / all_a > b / all_b).withColumn("score", 2 * (a * F.log(a / (share * all_a)) + fell))
+    order = Window.partitionBy("month").orderBy(F.desc("score"), "word")
+    return rose.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k).select(
+        "month", "rank", "word", "count", "previous_count", "score")
+
+
 def sort_word_counts(counts: DataFrame) -> DataFrame:
     """The whole vocabulary in rank order, with a unique 1-based ``rank``.
 

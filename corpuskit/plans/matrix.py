@@ -76,6 +76,11 @@ def random_matrix_product(spark: SparkSession, root: str, n: int | None = None,
     return M.matrix_to_entries(M.dense_rows_times(left, right, n, n))
 
 
+def matrix_svd(spark: SparkSession, root: str, cols: int = 256, k: int = 10) -> DataFrame:
+    """The ``k`` largest singular values of matrix A with their directions."""
+    return M.singular_vectors(read_table(spark, root, "matrix_a"), cols, k)
+
+
 MATRIX_MULTIPLY_SQL = """
 SELECT a.i, b.j, CAST(sum(a.v * b.v) AS BIGINT) AS v
 FROM matrix_a a JOIN matrix_b b ON a.j = b.i

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +123,30 @@ def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
     return P.crawl_frontier(links, read_table(spark, root, "article_pages"))
 
 
+def stale_calendar_periods(spark: SparkSession, root: str, first_day: str = FULL_SPAN[0], last_day: str = FULL_SPAN[1],
+                           as_of: dt.datetime | None = None, age: dt.timedelta = dt.timedelta(days=180)) -> DataFrame:
+    """Calendar periods whose latest index page is older than ``age``: the refetch schedule."""
+    calendar = C.site_calendar(read_table(spark, root, "sites"), first_day, last_day)
+    index = read_table(spark, root, "index_pages").select("url", "fetched_at", "html")
+    return P.stale_calendar_periods(calendar, index, as_of, age)
+
+
+def plan_next_crawl(spark: SparkSession, root: str, first_day: str = FULL_SPAN[0], last_day: str = FULL_SPAN[1],
+                    as_of: dt.datetime | None = None, age: dt.timedelta = dt.timedelta(days=180)) -> DataFrame:
+    """Every URL that the next crawl should fetch, once, with the reason; written as a table and read back."""
+    pages = read_table(spark, root, "article_pages")
+    links = P.absolute_links(profile_links(spark, root), read_table(spark, root, "sites"))
+    work = P.crawl_work_list([
+        ("gap", calendar_gaps(spark, root, first_day, last_day)),
+        ("stale", stale_calendar_periods(spark, root, first_day, last_day, as_of, age)),
+        ("new", links.join(pages.select("url").distinct(), "url", "left_anti")),
+        ("failed", P.refetch_failed(pages)),
+    ])
+    out = f"{run_dir(spark, 'next_crawl')}/work_list"
+    work.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def index_link_growth(spark: SparkSession, root: str) -> DataFrame:
     """Per refetch of an index URL: links, and links added and removed since the previous fetch.
 
@@ -195,3 +221,10 @@ SELECT c.site_id, c.period, c.url, CAST(coalesce(st.fetches, 0) AS BIGINT) AS fe
 FROM cal c LEFT JOIN st USING (url)
 WHERE coalesce(st.bodies, 0) = 0
 """
+
+STALE_CALENDAR_PERIODS_SQL = f"""
+WITH cal AS ({_months_sql("2023-07-01", "2024-12-01")} UNION ALL {_days_sql("2023-07-01", "2024-12-31")}),
+     last AS (SELECT url, max(fetched_at) AS last_fetched FROM index_pages WHERE html IS NOT NULL GROUP BY url)
+SELECT site_id, period, url, last_fetched FROM cal JOIN last USING (url)
+WHERE last_fetched < (SELECT max(fetched_at) FROM index_pages) - INTERVAL 4320 HOUR
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.text import PY_SPACE_CLASS
 from ..operators import store as S
+from ..operators.search import build_word_index, search
+from ..operators.topics import topic_mix
 from ..session import run_dir
 from ..sources.tables import read_table
 from .ingest import ingest_all
@@ -65,6 +67,24 @@ def trim_trailer(spark: SparkSession, root: str) -> DataFrame:
     return S.trimmed_texts(_store(spark, root), trailer=True)
 
 
+def article_revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed between consecutive stored versions of each article."""
+    return S.article_revision_changes(_store(spark, root))
+
+
+def search_articles(spark: SparkSession, root: str, query: str = "new café Zürich", k: int = 10) -> DataFrame:
+    """Index the latest version of every stored article, then rank the ``k`` best matches of ``query``."""
+    index = run_dir(spark, "word_index")
+    build_word_index(S.dedupe_stored_articles(_store(spark, root)), index)
+    return search(spark, index, query, k)
+
+
+def article_topics(spark: SparkSession, root: str, topics: int = 10) -> DataFrame:
+    """The topics of the latest version of every stored article: its mix, main topic and that topic's words."""
+    articles = S.dedupe_stored_articles(_store(spark, root)).select("url", "title", "txt")
+    return topic_mix(articles, topics=topics).select("url", "title", "topic", "top_words", "mix")
+
+
 def upsert_articles(spark: SparkSession, root: str) -> DataFrame:
     """Merge a fresh ingest of every site into the deduplicated store; write and read it back."""
     new = ingest_all(spark, root).articles
@@ -143,3 +163,36 @@ SELECT record_id,
             ELSE t END AS txt
 FROM (SELECT record_id, {_PREFIX_CUT} AS t FROM stored_articles)
 """
+
+ARTICLE_REVISION_CHANGES_SQL = """
+WITH v AS (
+  SELECT record_id, metaData.URL AS url, collection, date, metaData, txt,
+         lag(record_id) OVER w AS p_id, lag(collection) OVER w AS p_collection, lag(date) OVER w AS p_date,
+         lag(metaData) OVER w AS p_meta, lag(txt) OVER w AS p_txt
+  FROM stored_articles WHERE metaData.URL <> ''
+  WINDOW w AS (PARTITION BY metaData.URL ORDER BY inserted_at, record_id))
+SELECT record_id, url, p_id AS previous_record_id,
+       metaData.title IS DISTINCT FROM p_meta.title AS title_changed,
+       metaData.author IS DISTINCT FROM p_meta.author AS author_changed,
+       date IS DISTINCT FROM p_date AS date_changed, txt IS DISTINCT FROM p_txt AS txt_changed,
+       length(p_txt) AS old_length, length(txt) AS new_length
+FROM v WHERE p_id IS NOT NULL AND (collection IS DISTINCT FROM p_collection OR date IS DISTINCT FROM p_date
+  OR metaData IS DISTINCT FROM p_meta OR txt IS DISTINCT FROM p_txt)
+"""
+
+SEARCH_ARTICLES_SQL = rf"""
+WITH a AS (
+  SELECT url, title, list_transform(list_concat(
+           regexp_extract_all(CASE WHEN title = 'No title found' THEN '' ELSE coalesce(title, '') END, '[\p{{L}}\p{{N}}_]+'),
+           regexp_extract_all(coalesce(txt, ''), '[\p{{L}}\p{{N}}_]+')), lambda w: lower(w)) AS words
+  FROM ({DEDUPE_STORED_ARTICLES_SQL})),
+ t AS (SELECT count(*) AS n, avg(len(words)) AS m FROM a),
+ h AS (SELECT url, title, len(words) AS l, q, len(list_filter(words, lambda w: w = q)) AS f
+       FROM a, (SELECT unnest(['new', 'café', 'zürich']) AS q)),
+ d AS (SELECT q, count(*) AS n FROM h WHERE f > 0 GROUP BY q),
+ s AS (SELECT url, any_value(title) AS title,
+              round(sum(ln(1 + (t.n - d.n + 0.5) / (d.n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / t.m))), 6) AS score
+       FROM h JOIN d USING (q), t WHERE f > 0 GROUP BY url)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, url) AS BIGINT) AS rank, url, title, score
+FROM s ORDER BY rank LIMIT 10
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sentiment, words
+from ..operators.store import dedupe_stored_articles
 from ..sources.tables import read_table
 
 TOKENS_SQL_PATTERN = r"[\p{L}\p{N}_]+"
@@ -95,6 +96,15 @@ def top_words_per_month(spark: SparkSession, root: str, k: int = 10) -> DataFram
     return words.top_words_per_group(words.word_count(store, by=["month"]), ["month"], k)
 
 
+def trending_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each month whose use in published articles rose most over the month before."""
+    latest = dedupe_stored_articles(read_table(spark, root, "stored_articles"))
+    day = F.try_to_timestamp("date", F.lit("yyyy/MM/dd"))
+    dated = latest.where(F.col("date").rlike(r"^\d{4}/\d{2}/\d{2}\z") & day.isNotNull())
+    texts = dated.select(F.substring("date", 1, 7).alias("month"), F.col("txt").alias("text"))
+    return words.trending_words(words.word_count(texts, by=["month"]), k)
+
+
 _TOKENS = f"unnest(regexp_extract_all(text, '{TOKENS_SQL_PATTERN}'))"
 
 WORD_COUNT_SQL = f"""
@@ -165,3 +175,25 @@ SELECT month, rank, word, count FROM (
         GROUP BY month, word))
 WHERE rank <= 10
 """
+
+TRENDING_WORDS_SQL = f"""
+WITH latest AS (SELECT date, txt FROM stored_articles
+                QUALIFY row_number() OVER (PARTITION BY metaData.URL ORDER BY inserted_at DESC, record_id DESC) = 1),
+ c AS (SELECT month, word, count(*) AS n
+       FROM (SELECT date_trunc('month', try_strptime(date, '%Y/%m/%d'))::DATE AS month,
+                    unnest(regexp_extract_all(txt, '{TOKENS_SQL_PATTERN}')) AS word
+             FROM latest WHERE regexp_full_match(date, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}')
+                           AND try_strptime(date, '%Y/%m/%d') IS NOT NULL)
+       GROUP BY month, word),
+ m AS (SELECT month, sum(n)::DOUBLE AS n FROM c GROUP BY month),
+ p AS (SELECT c.month, c.word, c.n AS a, coalesce(o.n, 0) AS b, m.n AS all_a, before.n AS all_b
+       FROM c JOIN m USING (month) JOIN m before ON before.month + INTERVAL 1 MONTH = c.month
+       LEFT JOIN c o ON o.word = c.word AND o.month + INTERVAL 1 MONTH = c.month),
+ s AS (SELECT *, 2 * (a * ln(a * (all_a + all_b) / ((a + b) * all_a))
+                      + CASE WHEN b = 0 THEN 0 ELSE b * ln(b * (all_a + all_b) / ((a + b) * all_b)) END) AS score
+       FROM p WHERE a / all_a > b / all_b)
+SELECT strftime(month, '%Y/%m') AS month,
+       CAST(row_number() OVER (PARTITION BY month ORDER BY round(score, 9) DESC, word) AS BIGINT) AS rank,
+       word, a AS count, b AS previous_count, score
+FROM s QUALIFY rank <= 10
+"""

@@ -45,6 +45,10 @@ CASES = {
     "author_name_variants": (store.author_name_variants, store.AUTHOR_NAME_VARIANTS_SQL),
     "page_language_mix": (store.page_language_mix, store.PAGE_LANGUAGE_MIX_SQL),
     "trim_script_prefix": (store.trim_script_prefix, store.TRIM_SCRIPT_PREFIX_SQL),
+    "article_revision_changes": (store.article_revision_changes, store.ARTICLE_REVISION_CHANGES_SQL),
+    "search_articles": (store.search_articles, store.SEARCH_ARTICLES_SQL),
+    "trending_words": (words.trending_words, words.TRENDING_WORDS_SQL),
+    "stale_calendar_periods": (pages.stale_calendar_periods, pages.STALE_CALENDAR_PERIODS_SQL),
     "trim_trailer": (store.trim_trailer, store.TRIM_TRAILER_SQL),
 }
 
