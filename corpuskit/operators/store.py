@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .articles import NO_AUTHOR, NO_TITLE
+from .joins import keep_chosen
 from .partitions import sorted_positions
 from ..functions.dates import NO_DATE
 from ..functions.text import py_strip, tokens, trim_script_prefix, trim_trailer
@@ -29,11 +30,14 @@ def flatten(store: DataFrame) -> DataFrame:
 
 
 def dedupe_stored_articles(store: DataFrame) -> DataFrame:
-    """One record per URL: the latest inserted (ties: larger ``record_id``), ``metaData`` flattened."""
-    flat = flatten(store)
-    rest = [c for c in FLAT_COLUMNS if c != "url"]
-    kept = flat.groupBy("url").agg(F.max_by(F.struct(*rest), F.struct("inserted_at", "record_id")).alias("_r"))
-    return kept.select("url", *[F.col(f"_r.{c}").alias(c) for c in rest])
+    """One record per URL: the latest inserted (ties: larger ``record_id``), ``metaData`` flattened.
+
+    The records are chosen from narrow columns, then looked up by their unique ``record_id`` in a
+    hash join, so no text is sorted and replaced versions are dropped where they are read whenever
+    the choice is small enough to broadcast.
+    """
+    latest = store.groupBy("metaData.URL").agg(F.max(F.struct("inserted_at", "record_id"))["record_id"].alias("record_id"))
+    return keep_chosen(flatten(store), latest.select("record_id"), "record_id").select(*FLAT_COLUMNS)
 
 
 def version_key(store: DataFrame) -> F.Column:

@@ -61,7 +61,8 @@ def start_ingest_articles(pages: DataFrame, sites: DataFrame, store: str, reject
     """Extract articles from arriving fetches by each site's profile; each page_id is emitted once.
 
     Seen page ids live in the deduplication state of the checkpoint, whatever the arrival order.
-    Every batch appends its articles to the store by collection and its rejects to a side table.
+    Every batch appends its articles to the store by collection, with the article store's columns, and
+    its rejects to a side table.
     """
     # Sites are a batch table: broadcast them after a row count, else join them by a shuffle.
     lookup = broadcast_if_small(sites.select("site_id", "profile", "collection"))
@@ -76,7 +77,9 @@ def start_ingest_articles(pages: DataFrame, sites: DataFrame, store: str, reject
         batch = batch.persist()
         write_articles(
             batch.filter(F.col("outcome") == "article").select(
-                "page_id", "site_id", "collection", "record.date", "record.metaData", "record.txt"
+                F.substring(F.md5(F.concat_ws(" ", F.lit(store), "page_id")), 1, 24).alias("record_id"),
+                "page_id", "site_id", "collection", "record.date", "record.metaData", "record.txt",
+                F.current_timestamp().alias("inserted_at"),
             ),
             epoch_id,
         )

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from corpuskit.operators.joins import hot_keys, join_lookup
+from corpuskit.operators.joins import broadcast_if_small, hot_keys, join_lookup
 from corpuskit.operators.partitions import sorted_positions
 
 
@@ -41,6 +41,21 @@ def test_identical_hot_rows_spread_over_salts(spark):
     assert len(per_task) > 1
 
 
+def test_every_hot_key_is_found_with_its_share(spark):
+    # 100 keys hold two partitions' worth of rows each, one holds a third of all; the rest are rare.
+    rows = [(k % 100,) for k in range(4000)] + [(500,)] * 3000 + [(1000 + k,) for k in range(2000)]
+    found = hot_keys(spark.createDataFrame(rows, "k int"), "k", partitions=450)
+    assert set(found) == set(range(100)) | {500}
+    assert found[500] == 150 and {found[k] for k in range(100)} == {2}
+
+
+def test_wide_lookup_tables_are_not_broadcast(spark):
+    wide = spark.createDataFrame([(1, "x" * 1000, ["y" * 500])] * 10, "k int, text string, more array<string>")
+    assert broadcast_if_small(wide, max_bytes=14_000) is wide
+    assert broadcast_if_small(wide, max_bytes=16_000) is not wide
+    assert broadcast_if_small(wide, max_rows=9) is wide
+
+
 def test_sorted_positions_follow_a_sort_with_a_hot_key(spark):
     # Half of the rows share key "hot"; ties inside it are broken by the second column.
     rows = [("hot", i % 97, i) for i in range(1000)] + [(f"k{i % 30}", i % 7, 1000 + i) for i in range(1000)]

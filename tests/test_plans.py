@@ -1,7 +1,7 @@
 """Plan shapes: Python stays out of the word and matrix plans, and a page is parsed once."""
 
 from corpuskit.operators import articles as A
-from corpuskit.plans import matrix, words
+from corpuskit.plans import matrix, store, words
 from corpuskit.sources.tables import read_table
 
 
@@ -30,3 +30,8 @@ def test_page_outcomes_parse_html_and_json_once(spark, sf001):
 def test_top_words_per_group_limits_before_the_shuffle(spark, sf001):
     p = plan(words.top_words_per_collection(spark, sf001))
     assert "WindowGroupLimit" in p
+
+
+def test_choosing_the_latest_version_sorts_no_text(spark, sf001):
+    p = plan(store.dedupe_stored_articles(spark, sf001))
+    assert "BroadcastHashJoin" in p and "Sort" not in p and "hashpartitioning" not in p
