@@ -163,8 +163,12 @@ def _resolve(shard: pa.Table) -> pa.Table:
     # The same place can come from repeated rows: it counts once.
     spot = np.column_stack([ids[sent], prints[sent], starts[sent]])[order]
     order = order[np.append(True, (np.diff(spot, axis=0) != 0).any(axis=1))] if len(order) else order
-    # Equal segments of several tasks: all but the earliest are repeats as a whole.
-    unique = np.sort(np.unique(_contents(hashes, run_at[order], runs[order]), return_index=True)[1])
+    # Equal segments of several tasks: all but the earliest are repeats as a whole. The hashes sent are
+    # short, so the letters of the first run, at 3 bits each, count as well.
+    opening = np.zeros(len(order), np.uint64)
+    for step in range(WINDOW):
+        opening = opening << np.uint64(3) | letters[letter_at[order] + step]
+    unique = np.sort(np.unique(_contents(hashes, run_at[order], runs[order]) + mix(opening), return_index=True)[1])
     later = np.setdiff1d(np.arange(len(order)), unique)
     own = order[unique]
     found = [(sent[order[later]], np.zeros(len(later), np.int64), runs[order[later]]),

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpuskit.llm import substrings
@@ -60,6 +61,16 @@ def test_same_words_go(spark, monkeypatch, shard_bytes):
         assert r["n_removed"] or r["text"] == texts[r["doc_id"]]
 
 
+def test_equal_short_hashes_do_not_make_segments_equal(monkeypatch):
+    hashes = substrings.gram_hashes
+    # Every run's upper half, the part that is sent, becomes the same.
+    monkeypatch.setattr(substrings, "gram_hashes", lambda words, width: hashes(words, width) >> np.uint64(32 * (width == substrings.WINDOW)))
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in ("a", "b", "c", "a")]
+    tasks = [pa.RecordBatch.from_pydict({"id": [i], "print": [i], "text": [text]}) for i, text in enumerate(texts)]
+    sent = [part for task in tasks for part in substrings._segments(task, 1, np.empty(0, np.uint64))]
+    assert substrings._resolve(pa.Table.from_batches(sent))["id"].to_pylist() == [3]
+
+
 def test_no_documents(spark):
     assert substrings.drop_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
