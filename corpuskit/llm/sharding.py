@@ -76,7 +76,7 @@ def assign_shards(docs: DataFrame, shards: int = 40, key: str = "doc_id", text:
 
     Returns ``key``, ``size`` (UTF-8 bytes of the text plus 16 for the record), ``text_crc32``,
     ``shard`` from 0 and ``slot``, the row's gapless position in its shard. Equal texts share a
-    shard, as long as their range holds at most half a shard's bytes; a larger range is subdivided
+    shard, as long as they hold at most half a shard's bytes together; larger groups are subdivided
     by record. Null texts count as empty. Repeated rows each get their own slot, shards stay empty
     if there are fewer records than shards, and an empty table gives no rows.
     """
@@ -92,8 +92,16 @@ def assign_shards(docs: DataFrame, shards: int = 40, key: str = "doc_id", text:
     cuts = _splitters(rows, shards * RANGES_PER_SHARD)
     ranged = rows.withColumn("span", _range_of(F.col("key"), cuts))
     share = (rows.agg(F.sum("size")).first()[0] or 0) / shards
-    spans = {r["span"]: r["size"] for r in ranged.groupBy("span").agg(F.sum("size").alias("size")).collect()}
-    pieces = [1 if spans.get(s, 0) <= share / 2 else -(-spans[s] * RANGES_PER_SHARD // int(share)) for s in range(len(cuts) + 1)]
+    spans = ranged.groupBy("span").agg(F.sum("size").alias("size")).where(F.col("size") > share / 2)
+    wide = [r["span"] for r in spans.collect()]
+    pieces = [1] * (len(cuts) + 1)
+    if wide:
+        # A text too large for one shard gets a range of its own; its neighbours stay whole.
+        texts = ranged.where(F.col("span").isin(wide)).groupBy("key").agg(F.sum("size").alias("size"))
+        large = texts.where(F.col("size") > share / 2).collect()
+        own = F.array_position(_constant([r["key"] for r in large], "array<bigint>"), F.col("key")).cast("int")
+        ranged = ranged.withColumn("span", F.when(own > 0, own + len(cuts)).otherwise(F.col("span")))
+        pieces += [-(-r["size"] * RANGES_PER_SHARD // max(1, int(share))) for r in large]
     parts = F.element_at(_constant(pieces, "array<int>"), F.col("span") + 1)
     parted = ranged.withColumn("part", F.pmod(F.xxhash64("id", "at"), parts).cast("int"))
     sizes = parted.groupBy("span", "part").agg(F.sum("size").alias("size")).collect()

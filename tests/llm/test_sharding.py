@@ -35,6 +35,20 @@ def test_fewer_rows_than_shards_and_no_rows(spark):
     assert assign_shards(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_texts_beside_a_hot_text_stay_together(spark):
+    texts = ["hot text"] * 6000 + [f"pair {i}" for i in range(3000)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    homes = defaultdict(set)
+    for r in assign_shards(docs, 4).collect():
+        homes[texts[r["doc_id"]]].add(r["shard"])
+    assert len(homes.pop("hot text")) > 1 and {len(h) for h in homes.values()} == {1}
+
+
+def test_a_few_empty_texts(spark):
+    docs = spark.createDataFrame([(1, ""), (2, None)], "doc_id bigint, text string")
+    assert sorted(r["doc_id"] for r in assign_shards(docs).collect()) == [1, 2]
+
+
 def test_no_python_in_the_plan(spark):
     plan = assign_shards(spark.createDataFrame([(1, "a")], "doc_id bigint, text string"), 4)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
