@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, decontaminate, quality, sharding, simhash, substrings, token_counts, topk, toxicity, warc
+from . import bpe, decontaminate, quality, sharding, simhash, substrings, token_counts, topk, toxicity, warc, whitening
 
 VOCABULARY = "byte_bpe_50k.json"
 TOXIC_FROM = 0.3
@@ -96,3 +96,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     cut = substrings.drop_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 32 strongest uncorrelated components, a row for each component."""
+    rows = _table(spark, root, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding")).alias("vector"))
+    rows = rows.where("vector IS NOT NULL")
+    model = whitening.fit_whitening(rows, "vector", components=32)
+    explained = model.explained if model else []
+    return whitening.whiten(rows, "vec_id", "vector", model).select(
+        "vec_id", F.posexplode("whitened").alias("at", "whitened"), "deviation",
+    ).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count if model else 0).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened",
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
