@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, decontaminate, quality, sharding, simhash, substrings, token_counts, topk, toxicity, warc, whitening
+from . import bpe, decontaminate, personal, quality, sharding, simhash, substrings, token_counts, topk, toxicity, warc, whitening
 
 VOCABULARY = "byte_bpe_50k.json"
 TOXIC_FROM = 0.3
@@ -112,3 +112,13 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
         F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("at")).alias("explained"),
         F.lit(model.identity_error if model else 0.0).alias("identity_error"),
     )
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data; the counts and the digest cover what the fixed patterns find."""
+    docs = _table(spark, root, "documents")
+    found = personal.find_personal_data(docs, personal.learn_tagger(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: ~s["added"])
+    counts = [F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
