@@ -48,16 +48,17 @@ class FMIndex:
 
     def __init__(self, text: np.ndarray) -> None:
         self.text = text
-        padded = np.append(text, np.zeros(DEPTH, np.uint8)).astype(np.uint64)
-        keys, width = {1: padded}, 1
-        while width < 16:
-            last = keys[width]
-            keys[2 * width] = (last[:-width] << np.uint64(BITS * width)) | last[width:]
-            if width not in (4,):
-                del keys[width]
-            width *= 2
         size = len(text)
-        order = np.argsort((keys[16][:size] << np.uint64(BITS * 4)) | keys[4][16 : 16 + size])
+        keys = np.append(text, np.zeros(DEPTH, np.uint8)).astype(np.uint64)
+        for width in (1, 2):
+            keys = (keys[:-width] << np.uint64(BITS * width)) | keys[width:]
+        short = keys[16 : 16 + size].astype(np.uint16)
+        for width in (4, 8):
+            keys = (keys[:-width] << np.uint64(BITS * width)) | keys[width:]
+        keys = keys[:size] << np.uint64(BITS * 4)
+        keys |= short
+        order = np.argsort(keys)
+        del keys
         self.tree = WaveletTree(text[order - 1])
         self.first = np.append(0, np.cumsum(np.bincount(text, minlength=1 << BITS)))
 

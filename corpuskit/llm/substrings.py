@@ -5,9 +5,12 @@ they stand, and neighbouring runs mostly travel together as one segment. Each sh
 FM-index over its segments and streams them through it: backward search finds the runs that occur
 more than once, and all but the earliest are reported. Hashes of the runs confirm every match.
 
-Common phrases would draw much of the corpus into one shard. They are found in a bounded sample and
-used for routing only where a run has no other phrase; such runs are the same everywhere, and each
-task sends one copy. The sample changes where work is done, never the result.
+Common phrases would draw much of the corpus into one shard. A phrase is common from the point where
+its runs would fill a good part of a shard, so the larger the corpus, the rarer it may be; a sample of the
+documents that grows with them finds such phrases. They don't route runs: one without any other
+phrase is routed by its own hash. Of equal passages in one piece of a task, only the first needs
+comparing, so passages that many documents share stay small too. The sample changes where work is
+done, never the result.
 """
 
 from __future__ import annotations
@@ -24,9 +27,11 @@ from .textarrays import gram_hashes, mix, span_hashes, text_bytes, text_slices,
 
 WINDOW = DEPTH
 PHRASE = 3
-SHARD_BYTES = 12 << 20
-SAMPLE_DOCUMENTS = 4000
+SHARD_BYTES = 5 << 20
 COMMON_SHARE = 0.005
+# A phrase may route this many runs; in the sample, one at that limit occurs about SEEN times.
+ROUTE_RUNS = 150_000
+SEEN = 20
 _PARTS = ("ids", "prints", "starts", "counts", "known", "symbols", "hashes")
 _SEGMENTS = "shard bigint, " + ", ".join(f"{name} binary" for name in _PARTS)
 _MARKS = "id bigint, print bigint, marks binary"
@@ -49,7 +54,7 @@ def _phrases(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def common_phrases(rows: DataFrame) -> np.ndarray:
-    """Hashes of phrases that at least ``COMMON_SHARE`` of about ``SAMPLE_DOCUMENTS`` documents hold."""
+    """Hashes of phrases held by so many documents that their runs would overload a shard."""
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,10 +65,11 @@ def common_phrases(rows: DataFrame) -> np.ndarray:
                 first = np.unique(phrases ^ mix(owner + np.uint64(1)), return_index=True)[1]
                 yield pa.RecordBatch.from_arrays([pa.array(phrases[first].view(np.int64))], ["phrase"])
 
-    step = max(1, rows.count() // SAMPLE_DOCUMENTS)
+    documents = rows.count()
+    share = min(COMMON_SHARE, ROUTE_RUNS / (WINDOW * max(1, documents)))
+    step = max(1, int(documents * share / SEEN))
     sample = rows.where(F.pmod(F.xxhash64("id", "print"), F.lit(step)) == 0).select("text")
-    least = max(8, int(COMMON_SHARE * SAMPLE_DOCUMENTS))
-    found = sample.mapInArrow(tasks, "phrase bigint").groupBy("phrase").count().where(F.col("count") >= least)
+    found = sample.mapInArrow(tasks, "phrase bigint").groupBy("phrase").count().where(F.col("count") >= SEEN)
     return np.sort(np.array([r["phrase"] for r in found.select("phrase").collect()], np.int64).view(np.uint64))
 
 
@@ -81,17 +87,18 @@ def _segments(part: pa.RecordBatch, shards: int, common: np.ndarray) -> Iterator
         at = np.minimum(np.searchsorted(common, phrases), len(common) - 1)
         phrases = np.where(common[at] == phrases, phrases | np.uint64(1 << 63), phrases >> np.uint64(1))
     route, runs = _sliding_min(phrases, WINDOW - PHRASE + 1), gram_hashes(words, WINDOW)
+    route = np.where(route >> np.uint64(63), runs | np.uint64(1 << 63), route)
     begin = whole.copy()
     begin[1:] &= ~whole[:-1] | (route[1:] != route[:-1])
     first = np.flatnonzero(begin)
     stop = np.append(np.flatnonzero(~whole), len(whole))
     count = np.minimum(np.append(first[1:], len(whole)), stop[np.searchsorted(stop, first)]) - first
-    # Of equal segments here, only the earliest travels with its words.
+    # Of equal segments here, only the earliest travels with its words and has to meet those from elsewhere.
     content = _contents(runs, first, count)
     known = np.ones(len(first), bool)
     known[np.unique(content, return_index=True)[1]] = False
     document = np.searchsorted(bounds, first, "right") - 1
-    shard = (mix(route[first]) % np.uint64(shards)).astype(np.int64)
+    shard = (mix(np.where(known, ids[document].astype(np.uint64), route[first])) % np.uint64(shards)).astype(np.int64)
     symbols = (np.uint64(1) + (words >> np.uint64(20)) % np.uint64(7)).astype(np.uint8)
     order = np.argsort(shard, kind="stable")
     for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
