@@ -199,12 +199,13 @@ def train_tagger(texts: list[str], examples: int = EXAMPLES, steps: int = STEPS,
 
 
 def learn_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Tagger:
-    """Train on contexts from at most ``SAMPLE_TEXTS`` documents, the first ``SAMPLE_CHARS`` characters of each.
+    """Train on contexts from about ``SAMPLE_TEXTS`` documents, the first ``SAMPLE_CHARS`` characters of each.
 
     The sample is the same for the same table; without any text the contexts are blank.
     """
-    rows = docs.where(F.length(text) > 0).select(F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(key, text).alias("order"))
-    return train_tagger([r["text"] for r in rows.orderBy("order", "text").limit(SAMPLE_TEXTS).collect()])
+    step = max(1, docs.count() // SAMPLE_TEXTS)
+    sample = docs.where((F.length(text) > 0) & (F.pmod(F.xxhash64(key, text), F.lit(step)) == 0))
+    return train_tagger(sorted(r[0] for r in sample.select(F.substring(text, 1, SAMPLE_CHARS)).limit(2 * SAMPLE_TEXTS).collect()))
 
 
 # --- Search ---
