@@ -82,8 +82,9 @@ class ItemIndex:
                     for at in np.flatnonzero(self.leading[stride][row][windows >> np.uint64(48)]).tolist():
                         if items := table.get(int(windows[at])):
                             begin = at * stride
-                            text = int(owner[begin + int(padded[begin : begin + 2 * stride].argmin())])
-                            found.update((text, item) for item in items)
+                            # Several short texts of one window can hold its smallest value.
+                            places = begin + np.flatnonzero(padded[begin : begin + 2 * stride] == windows[at])
+                            found.update((text, item) for text in set(owner[places].tolist()) for item in items)
                 if stride >= largest:
                     break
                 stride, lows = 2 * stride, lows.reshape(-1, 2).min(axis=1)
@@ -99,7 +100,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 5, containment: f
     about ``block_bytes`` of text, each sent to all tasks, so any number of items can be searched.
     An item that stands in one piece is missed with a chance of about one in a million at a
     containment of 0.8, and less above. Null or empty texts and items of fewer than ``width`` words
-    match nothing; repeated rows of either table give repeated pairs.
+    match nothing; repeated rows of either table give repeated pairs. Null keys are returned as null, and
+    an empty table of either kind gives an empty result.
     """
     spark = docs.sparkSession
     kinds = docs.schema[key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
@@ -109,7 +111,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 5, containment: f
     blocks = max(1, -(-total // block_bytes))
     texts, found = docs.select(F.col(key).alias("id"), F.col(text).alias("text")), None
     for block in range(blocks):
-        rows = wanted.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        rows = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(ItemIndex([r["item"] for r in rows], pa.array([r["text"] for r in rows], pa.string()), width))
 
         def tasks(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
@@ -133,6 +135,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 5, containment: f
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, width: int = 5, containment: float = 0.8, key: str = "doc_id") -> DataFrame:
-    """The documents that contain no benchmark item; columns and all other rows stay."""
+    """The documents that contain no benchmark item; columns and all other rows stay.
+
+    Documents with a null key, a null text or no words always stay; of repeated rows all stay or all go.
+    """
     leaks = find_leaks(docs, items, width, containment, key).select(F.col(key).alias("_leaks")).distinct()
     return docs.join(leaks, docs[key] == F.col("_leaks"), "left_anti")
