@@ -11,6 +11,7 @@ from ..functions.html import page_parser
 from ..operators import articles as A
 from ..operators import links as L
 from ..operators import pages as P
+from ..operators.addresses import first_copies
 from ..session import run_dir
 from ..sources import calendar as C
 from ..sources.tables import SCHEMAS, read_table
@@ -53,7 +54,7 @@ def fetch_status_summary(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the distinct fetches as a page table partitioned by ``site_id`` and read it back."""
     out = out or f"{run_dir(spark, 'snapshot_pages')}/pages"
-    pages = read_table(spark, root, "article_pages").dropDuplicates(["page_id"])
+    pages = first_copies(read_table(spark, root, "article_pages"), "page_id")
     pages.write.partitionBy("site_id").parquet(out)
     cols = [f.name for f in SCHEMAS["article_pages"].fields]
     return spark.read.schema(SCHEMAS["article_pages"]).parquet(out).select(*cols)
@@ -65,11 +66,11 @@ def parse_pages(spark: SparkSession, root: str) -> DataFrame:
     index = read_table(spark, root, "index_pages").filter(F.col("html").isNotNull()).select(
         F.lit("index").alias("kind"), F.col("index_id").alias("id"), "site_id", "url", "html"
     )
-    pages = read_table(spark, root, "article_pages").filter(F.col("html").isNotNull()).select(
+    pages = first_copies(read_table(spark, root, "article_pages").filter(F.col("html").isNotNull()), "page_id").select(
         F.lit("article").alias("kind"), F.col("page_id").alias("id"), "site_id", "url", "html"
     )
     parsed = index.unionByName(pages).select("kind", "id", "site_id", "url", parse(F.col("html")).alias("page"))
-    return parsed.select("kind", "id", "site_id", "url", "page.*").dropDuplicates(["kind", "id"])
+    return parsed.select("kind", "id", "site_id", "url", "page.*")
 
 
 def _parsed_index(spark: SparkSession, root: str) -> DataFrame:
@@ -95,9 +96,8 @@ def first_n_links(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
 def first_element_text(spark: SparkSession, root: str, tag: str = "title") -> DataFrame:
     """Text of the first ``tag`` element of every distinct article fetch, or ''."""
     parse = page_parser(first_tag=tag, parts={"first_text"})
-    pages = read_table(spark, root, "article_pages").filter(F.col("html").isNotNull())
-    texts = pages.select("page_id", F.coalesce(parse(F.col("html"))["first_text"], F.lit("")).alias("text"))
-    return texts.dropDuplicates(["page_id"])
+    pages = first_copies(read_table(spark, root, "article_pages").filter(F.col("html").isNotNull()), "page_id")
+    return pages.select("page_id", F.coalesce(parse(F.col("html"))["first_text"], F.lit("")).alias("text"))
 
 
 def profile_links(spark: SparkSession, root: str, cap: dict[str, int | None] | None = None) -> DataFrame:
