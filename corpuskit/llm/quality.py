@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
 from . import logistic
 from .textarrays import PUNCTUATION, byte_set, mix, span_hashes, text_bytes, text_slices, word_spans
+from .whitening import sum_over_rows
 
 MAX_LABELLED = 12_000
-MAX_POOL = 12_000
-ROUNDS = 4
+ROUNDS, STEPS = 3, 2
+# Logits from which a view is sure, and the width of the bins that documents are counted in.
+SURE, BIN = 3.0, 0.25
 _MARKS, _DIGITS, _UPPER = byte_set(PUNCTUATION), byte_set(b"0123456789"), byte_set(bytes(range(65, 91)))
 _PLAIN_MARKS = byte_set(b".,;:!?'\"()-")
 CONTENT, METADATA = 9, 6
@@ -65,64 +68,89 @@ class QualityModel:
         return self.both.score(logits), self.content.score(content), self.metadata.score(metadata)
 
 
-def co_train(seen: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: tuple[np.ndarray, np.ndarray],
-             rounds: int = ROUNDS, sure: float = 0.95) -> QualityModel:
-    """Train both views on the labelled rows and on what the other view is sure of in the pool.
+def _slopes(rows: np.ndarray, labels: np.ndarray, model: logistic.Logistic) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivatives of the likelihood, summed over rows."""
+    design, chance = np.column_stack([np.ones(len(rows)), (rows - model.mean) / model.scale]), model.score(rows)
+    return design.T @ (labels - chance), (design.T * (chance * (1 - chance))) @ design
 
-    A third of the labelled rows takes no part in training; they calibrate the combination.
+
+def _cut(counts: np.ndarray, wanted: float) -> int:
+    """How many bins from the first on hold the wanted number of documents."""
+    return int(np.searchsorted(np.cumsum(counts), wanted)) + 1
+
+
+def co_train(seen: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: DataFrame, rounds: int = ROUNDS) -> QualityModel:
+    """Train both views on the labelled rows and on what the other view is sure of among all of ``pool``.
+
+    ``pool`` has the column ``values``: both views of a document in one array. The documents stay where they
+    are: each pass returns counts by confidence, or the sums that a step of Newton's method needs. A third
+    of the labelled rows takes no part in training; they calibrate the combination.
     """
     train = np.arange(len(labels)) % 3 != 0 if len(labels) >= 30 else np.ones(len(labels), bool)
     check = ~train if len(labels) >= 30 else train
-    given: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, int), np.empty(0))] * 2
-    models = []
-    for turn in range(rounds + 1):
-        models = [logistic.fit(np.concatenate([seen[v][train], pool[v][given[v][0]]]), np.concatenate([labels[train], given[v][1]]))
-                  for v in (0, 1)]
-        if turn == rounds or not len(pool[0]):
+    models = [logistic.fit(view[train], labels[train]) for view in seen]
+    sizes, edges, share = (CONTENT, METADATA), np.arange(-30, 30.01, BIN), labels[train].mean()
+    split = lambda block: (block[:, :CONTENT], block[:, CONTENT:])
+    add_up = lambda size, part: sum_over_rows(pool, "values", CONTENT + METADATA, size, "double", part)
+    for turn in range(rounds):
+        confidence = add_up(2 * (len(edges) - 1), lambda block, models=tuple(models): np.concatenate(
+            [np.histogram(m.logit(v), edges)[0].astype(float) for m, v in zip(models, split(block), strict=True)])).reshape(2, -1)
+        total = confidence[0].sum() * (turn + 1) / (4 * rounds)
+        if not total:
             break
-        for view in (0, 1):
-            score = models[view].score(pool[view])
-            # Both labels are handed over in the proportion of the labelled rows.
-            share, total = labels[train].mean(), (turn + 1) * len(pool[0]) // (4 * rounds)
-            high = np.argsort(-score, kind="stable")[: int(share * total)]
-            low = np.argsort(score, kind="stable")[: int((1 - share) * total)]
-            high, low = high[score[high] >= sure], low[score[low] <= 1 - sure]
-            given[1 - view] = np.concatenate([high, low]), np.concatenate([np.ones(len(high)), np.zeros(len(low))])
+        # Both labels are handed over in the proportion of the labelled rows, the surest documents first.
+        low = [min(-SURE, edges[_cut(c, (1 - share) * total)]) if share < 1 else -np.inf for c in confidence]
+        high = [max(SURE, edges[-1 - _cut(c[::-1], share * total)]) if share > 0 else np.inf for c in confidence]
+        teachers = tuple(models)
+        for _ in range(STEPS):
+            def lesson(block: np.ndarray, models: tuple = tuple(models), teachers: tuple = teachers, low: list = low, high: list = high) -> np.ndarray:
+                parts, own = [], split(block)
+                for view in (0, 1):
+                    told = teachers[1 - view].logit(own[1 - view])
+                    sure = (told <= low[1 - view]) | (told >= high[1 - view])
+                    parts += _slopes(own[view][sure], (told[sure] > 0).astype(float), models[view])
+                return np.concatenate([p.ravel() for p in parts])
+
+            widths = [k + 1 for k in sizes]
+            sums = np.split(add_up(sum(w + w * w for w in widths), lesson), np.cumsum([widths[0], widths[0] ** 2, widths[1]]))
+            for view, width in enumerate(widths):
+                slope, bend = _slopes(seen[view][train], labels[train], models[view])
+                old, ridge = models[view], np.append(1e-2, np.ones(width - 1))
+                step = np.linalg.solve(bend + sums[2 * view + 1].reshape(width, width) + np.diag(ridge), slope + sums[2 * view] - ridge * old.weights)
+                models[view] = logistic.Logistic(old.mean, old.scale, old.weights + step * min(1.0, 5 / (np.abs(step).max() + 1e-9)))
     logits = np.column_stack([m.logit(v[check]) for m, v in zip(models, seen, strict=True)])
     return QualityModel(*models, logistic.fit(logits, labels[check], ridge=1e-2))
 
 
-def _view_rows(docs: DataFrame, columns: str, names: list[str]) -> DataFrame:
+def _values(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``id`` and both views of every document in one array."""
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
-                lists = [pa.array(v.tolist(), pa.list_(pa.float64())) for v in views(rows.column("text"))]
-                yield pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), *lists], [*names, "content", "metadata"])
+                both = np.column_stack(views(rows.column("text")))
+                lists = pa.ListArray.from_arrays(np.arange(0, both.size + 1, both.shape[1], dtype=np.int32), both.ravel())
+                yield pa.RecordBatch.from_arrays([rows.column("id"), lists], ["id", "values"])
 
-    return docs.select(*names, "text").mapInArrow(tasks, f"{columns}, content array<double>, metadata array<double>")
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(tasks, f"id {kind}, values array<double>")
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", text: str = "text",
-                  max_labelled: int = MAX_LABELLED, max_pool: int = MAX_POOL) -> QualityModel | None:
-    """Co-train on at most ``max_labelled`` labelled and ``max_pool`` other documents.
+                  max_labelled: int = MAX_LABELLED) -> QualityModel | None:
+    """Co-train on at most ``max_labelled`` labelled documents and all unlabelled ones.
 
-    Both samples are chosen by a hash of the key. Null labels count as unlabelled. Without a
-    labelled document there is no model.
+    The labelled ones are chosen by a hash of their key; of rows that repeat a key one counts. Null labels
+    count as unlabelled. Without a labelled document there is no model.
     """
     marked = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("marked"), F.col(label).cast("int").alias("label")).dropDuplicates(["marked"])
-    ids = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"))
-    order = [F.xxhash64("id"), F.col("id")]
-    chosen = ids.join(marked, F.col("id") == F.col("marked")).select("id", "label").orderBy(*order).limit(max_labelled)
-    others = ids.join(marked, F.col("id") == F.col("marked"), "left_anti").select("id", F.lit(-1).alias("label")).orderBy(*order).limit(max_pool)
-    picked = F.broadcast(chosen.union(others))
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(picked, F.col("doc") == F.col("id"))
-    rows = sorted(_view_rows(texts.select("id", "label", "text"), "id bigint, label int", ["id", "label"]).collect())
-    table = lambda part, name, width: np.array([r[name] for r in part], float).reshape(-1, width)
-    seen, pool = [r for r in rows if r["label"] >= 0], [r for r in rows if r["label"] < 0]
-    if not seen:
+    every = reliable_checkpoint(_values(docs, key, text))
+    told = every.join(marked, F.col("id") == F.col("marked")).groupBy("id").agg(F.min(F.struct("values", "label")).alias("row"))
+    rows = told.orderBy(F.xxhash64("id"), "id").limit(max_labelled).select("row.*").collect()
+    if not rows:
         return None
-    both = lambda part: (table(part, "content", CONTENT), table(part, "metadata", METADATA))
-    return co_train(both(seen), np.array([r["label"] for r in seen], float), both(pool))
+    seen = np.array([r["values"] for r in rows])
+    pool = every.join(marked, F.col("id") == F.col("marked"), "left_anti").select("values")
+    return co_train((seen[:, :CONTENT], seen[:, CONTENT:]), np.array([r["label"] for r in rows], float), pool)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -180,9 +180,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, key
                          text: str = "text") -> DataFrame:
     """One document of each SimHash component, the one with the smallest ``key``; columns stay.
 
-    Rows with a null ``key`` stay as they are. Of rows that repeat a kept key, one stays.
+    Rows with a null ``key`` stay as they are. Of rows that repeat a kept key and its text, one stays; a
+    different text under the same key stays too. An empty table stays empty.
     """
     keep = simhash_components(docs, shingle, radius, key, text).where(
         F.col(key) == F.col("component_id")).select(F.col(key).alias("_kept")).distinct()
-    kept = docs.join(keep, docs[key] == F.col("_kept"), "left_semi").dropDuplicates([key])
+    kept = docs.join(keep, docs[key] == F.col("_kept"), "left_semi").dropDuplicates([key, text])
     return kept.unionByName(docs.where(F.col(key).isNull()))

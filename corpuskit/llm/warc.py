@@ -62,6 +62,8 @@ def seek_table(frames: list[tuple[int, int]]) -> bytes:
     body = b"".join(struct.pack("<II", *f) for f in frames) + struct.pack("<IBI", len(frames), 0, _FOOTER)
     return struct.pack("<II", _SKIPPABLE, len(body)) + body
 
+TASK_BYTES = 16 << 20
+
 
 class Archive:
     """Random access to the frames of one archive through its seek table."""
@@ -200,8 +202,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
 
     schema = ("page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, "
               "refers_to bigint, html string")
-    # One task reads all records of a frame, so each frame is decompressed once.
-    together = index.repartition("archive", "frame").sortWithinPartitions("archive", "frame", "offset")
+    # One task reads all records of a frame, so each frame is decompressed once. The index is small, so the
+    # number of tasks has to follow from what the archives hold.
+    parts = max(1, -(-int(index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES))
+    together = index.repartition(parts, "archive", "frame").sortWithinPartitions("archive", "frame", "offset")
     return together.mapInArrow(tasks, schema)
 
 

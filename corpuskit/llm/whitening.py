@@ -63,7 +63,7 @@ def _rows(batch: pa.RecordBatch, width: int) -> np.ndarray:
     return batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _total(vectors: DataFrame, column: str, width: int, size: int, kind: str, part: Callable) -> np.ndarray:
+def sum_over_rows(vectors: DataFrame, column: str, width: int, size: int, kind: str, part: Callable) -> np.ndarray:
     """The sum over all rows of ``part``, an array of ``size`` numbers for a block of vectors."""
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +119,7 @@ def fit_whitening(vectors: DataFrame, column: str, components: int = 32) -> Whit
     vectors, width = same_width(vectors, column)
     if not width:
         return None
-    totals = _total(vectors, column, width, width + 1, "bigint", lambda b: np.append(b.sum(axis=0), len(b)))
+    totals = sum_over_rows(vectors, column, width, width + 1, "bigint", lambda b: np.append(b.sum(axis=0), len(b)))
     sums, count = totals[:-1], int(totals[-1])
     upper, factors = np.eye(width), []
     for number in range(PASSES):
@@ -131,7 +131,7 @@ def fit_whitening(vectors: DataFrame, column: str, components: int = 32) -> Whit
                 rows = _solve(rows, factor)
             return rows.T @ rows
 
-        found = _total(vectors, column, width, width * width, "double", gram).reshape(width, width)
+        found = sum_over_rows(vectors, column, width, width * width, "double", gram).reshape(width, width)
         if not number:
             total_variance = float(np.trace(found)) / count
             if not total_variance:
@@ -149,7 +149,7 @@ def fit_whitening(vectors: DataFrame, column: str, components: int = 32) -> Whit
         rows = np.column_stack([_centred(block, count, sums) @ axes / np.sqrt(variances), np.ones(len(block))])
         return rows.T @ rows
 
-    gram = _total(vectors, column, width, (kept + 1) ** 2, "double", check).reshape(kept + 1, kept + 1) / count
+    gram = sum_over_rows(vectors, column, width, (kept + 1) ** 2, "double", check).reshape(kept + 1, kept + 1) / count
     covariance = gram[:-1, :-1] - np.outer(gram[-1, :-1], gram[-1, :-1])
     return Whitening(count, sums, axes, variances, total_variance, float(np.abs(covariance - np.eye(kept)).max()))
 

@@ -76,3 +76,9 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 0, 1, 3]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_key_both_stay(spark):
+    rows = [(5, "one two three four five six"), (5, "seven eight nine ten eleven twelve"), (5, "seven eight nine ten eleven twelve")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted(set(rows))
