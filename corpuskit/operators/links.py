@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.html import page_parser
+from ..session import reliable_checkpoint
 from .articles import JSONLD, META
+from .joins import join_lookup
 from .partitions import spread_small_input
 
 
@@ -64,6 +66,10 @@ def first_n_links(links: DataFrame, n: int = 50) -> DataFrame:
 
 
 def join_links_to_pages(links: DataFrame, latest_pages: DataFrame, columns: list[str]) -> DataFrame:
-    """Each link with its page's ``columns`` (NULL when the href has no page), matched byte for byte."""
-    right = latest_pages.select(F.col("url").alias("_url"), *columns)
-    return links.join(right, links["href"] == right["_url"], "left").drop("_url")
+    """Each link with its page's ``columns`` (NULL when the href has no page), matched byte for byte.
+
+    Only pages that some link names are looked up. The links of a popular page are spread over several tasks.
+    """
+    links, pages = reliable_checkpoint(links), latest_pages.select(F.col("url").alias("_url"), *columns)
+    wanted = reliable_checkpoint(pages.join(links.select("href").distinct(), F.col("_url") == F.col("href"), "left_semi"))
+    return join_lookup(links, wanted, "href", "_url", "left").drop("_url")

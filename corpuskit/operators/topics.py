@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from .search import lower_words
 from ..session import reliable_checkpoint
 
+# The share of the texts that each iteration draws: 20 iterations see every text about ten times.
+SHARE = 0.5
+
 
 def topic_mix(texts: DataFrame, text_col: str = "txt", topics: int = 10, vocabulary: int = 20_000,
               iterations: int = 20, top_words: int = 8, common: float = 0.3, seed: int = 1) -> DataFrame:
@@ -24,7 +27,7 @@ def topic_mix(texts: DataFrame, text_col: str = "txt", topics: int = 10, vocabul
     counter = CountVectorizer(inputCol="_words", outputCol="features", vocabSize=vocabulary, maxDF=common)
     words = counter.fit(worded.select("_words"))
     counted = reliable_checkpoint(words.transform(worded).drop("_words"))
-    model = LDA(k=topics, maxIter=iterations, optimizer="online", seed=seed).fit(counted.select("features"))
+    model = LDA(k=topics, maxIter=iterations, optimizer="online", subsamplingRate=SHARE, seed=seed).fit(counted.select("features"))
     # One row per topic: its highest-weighted words.
     described = [(r["topic"], [words.vocabulary[i] for i in r["termIndices"]])
                  for r in model.describeTopics(top_words).collect()]
