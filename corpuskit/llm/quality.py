@@ -24,6 +24,8 @@ MAX_LABELLED = 12_000
 ROUNDS, STEPS = 3, 2
 # Logits from which a view is sure, and the width of the bins that documents are counted in.
 SURE, BIN = 3.0, 0.25
+# A view teaches only labels of which this share is right, measured on at least so many labelled rows.
+RELIABLE, LEAST_TOLD = 0.995, 10
 _MARKS, _DIGITS, _UPPER = byte_set(PUNCTUATION), byte_set(b"0123456789"), byte_set(bytes(range(65, 91)))
 _PLAIN_MARKS = byte_set(b".,;:!?'\"()-")
 CONTENT, METADATA = 9, 6
@@ -74,9 +76,17 @@ def _slopes(rows: np.ndarray, labels: np.ndarray, model: logistic.Logistic) -> t
     return design.T @ (labels - chance), (design.T * (chance * (1 - chance))) @ design
 
 
+def _trusted(logits: np.ndarray, right: np.ndarray) -> float:
+    """The logit from which a view is sure and has nearly always been right on rows that it didn't learn from."""
+    order = np.argsort(-logits, kind="stable")
+    hits, told = np.cumsum(right[order]), np.arange(1, len(order) + 1)
+    good = np.flatnonzero((hits >= RELIABLE * told) & (told >= LEAST_TOLD))
+    return max(SURE, float(logits[order[good[-1]]])) if len(good) else np.inf
+
+
 def _cut(counts: np.ndarray, wanted: float) -> int:
     """How many bins from the first on hold the wanted number of documents."""
-    return int(np.searchsorted(np.cumsum(counts), wanted)) + 1
+    return min(len(counts), int(np.searchsorted(np.cumsum(counts), wanted)) + 1)
 
 
 def co_train(seen: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: DataFrame, rounds: int = ROUNDS) -> QualityModel:
@@ -99,8 +109,9 @@ def co_train(seen: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: Data
         if not total:
             break
         # Both labels are handed over in the proportion of the labelled rows, the surest documents first.
-        low = [min(-SURE, edges[_cut(c, (1 - share) * total)]) if share < 1 else -np.inf for c in confidence]
-        high = [max(SURE, edges[-1 - _cut(c[::-1], share * total)]) if share > 0 else np.inf for c in confidence]
+        told, marks = [m.logit(v[check]) for m, v in zip(models, seen, strict=True)], labels[check]
+        low = [min(-_trusted(-t, marks == 0), edges[_cut(c, (1 - share) * total)]) for c, t in zip(confidence, told, strict=True)]
+        high = [max(_trusted(t, marks == 1), edges[-1 - _cut(c[::-1], share * total)]) for c, t in zip(confidence, told, strict=True)]
         teachers = tuple(models)
         for _ in range(STEPS):
             def lesson(block: np.ndarray, models: tuple = tuple(models), teachers: tuple = teachers, low: list = low, high: list = high) -> np.ndarray:
