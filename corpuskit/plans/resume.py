@@ -9,6 +9,7 @@ deleted, and its period is ingested again: no article is lost or stored twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from .pages import FULL_SPAN
 INPUTS = "inputs"
 CALENDAR = "site_id bigint, period date, url string, index_id bigint, span int"
 PAGES = StructType([*SCHEMAS["article_pages"].fields, StructField("span", IntegerType())])
-LINKS = "site_id bigint, collection string, profile string, index_url string, pos int, href string, span int"
+LINKS = "site_id bigint, collection string, profile string, index_url string, pos int, href string, found bigint, span int"
 
 
 def spans(first_day: str, last_day: str, months: int) -> list[tuple[str, str]]:
@@ -39,7 +40,7 @@ def spans(first_day: str, last_day: str, months: int) -> list[tuple[str, str]]:
     return cut
 
 
-def _span(period: Column, cut: list[tuple[str, str]]) -> Column:
+def span_number(period: Column, cut: list[tuple[str, str]]) -> Column:
     """The number of the span that a day lies in."""
     return F.size(F.filter(F.array(*[F.lit(first) for first, _ in cut]), lambda day: day.cast("date") <= period)) - 1
 
@@ -51,7 +52,7 @@ def gather_inputs(spark: SparkSession, root: str, cut: list[tuple[str, str]]) ->
     used = index_pages.where(F.col("html").isNotNull()).groupBy(F.col("url").alias("_url")).agg(
         F.max(F.struct("fetched_at", "index_id"))["index_id"].alias("index_id"))
     periods = calendar.join(used, F.col("url") == F.col("_url"), "left").select(
-        "site_id", "period", "url", "index_id", _span(F.col("period"), cut).alias("span"))
+        "site_id", "period", "url", "index_id", span_number(F.col("period"), cut).alias("span"))
     periods.write.partitionBy("span").parquet(f"{out}/calendar")
     periods = spark.read.schema(CALENDAR).parquet(f"{out}/calendar")
     own = broadcast_if_small(periods.select("site_id", F.col("url").alias("index_url"), "span"))
@@ -63,22 +64,26 @@ def gather_inputs(spark: SparkSession, root: str, cut: list[tuple[str, str]]) ->
     return out
 
 
-def ingest(spark: SparkSession, root: str, inputs: str, span: int) -> IngestResult:
-    """Ingest one span from the gathered inputs into a new folder, with the progress of its calendar."""
+def ingest(spark: SparkSession, root: str, inputs: str, span: int, on: tuple[str, str] = ("href", "url")) -> IngestResult:
+    """Ingest one span from the gathered inputs into a new folder, with the progress of its calendar.
+
+    ``on`` names the column of the links and that of the pages by which they belong together.
+    """
     own, folder = F.col("span") == span, run_dir(spark, "ingest_span")
     links = spark.read.schema(LINKS).parquet(f"{inputs}/links").where(own).drop("span")
     pages = spark.read.schema(PAGES).parquet(f"{inputs}/pages").where(own).drop("span")
-    result = ingest_links(spark, read_table(spark, root, "sites"), links, pages, folder)
+    result = ingest_links(spark, read_table(spark, root, "sites"), links, pages, folder, on=on)
     calendar = spark.read.schema(CALENDAR).parquet(f"{inputs}/calendar").where(own)
-    span_progress(spark, calendar, links, folder).write.parquet(f"{folder}/progress")
+    span_progress(spark, calendar, links, folder, on).write.parquet(f"{folder}/progress")
     return result
 
 
-def span_progress(spark: SparkSession, calendar: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+def span_progress(spark: SparkSession, calendar: DataFrame, links: DataFrame, folder: str, on: tuple[str, str]) -> DataFrame:
     """Per site and period: the index fetch used, and its links, pages and articles."""
-    found = spark.read.parquet(f"{folder}/page_outcomes").select(F.col("url").alias("href"), F.lit(1).alias("found"))
+    found = spark.read.parquet(f"{folder}/page_outcomes").select(F.col(on[1]).alias("_page"))
     key = ["site_id", "index_url"]
-    followed = links.join(found, "href", "left").groupBy(*key).agg(F.count("*").alias("links"), F.count("found").alias("pages"))
+    followed = links.join(found, F.col(on[0]) == F.col("_page"), "left").groupBy(*key).agg(
+        F.count("*").alias("links"), F.count("_page").alias("pages"))
     articles = spark.read.parquet(f"{folder}/articles").groupBy(*key).agg(F.count("*").alias("articles"))
     periods = calendar.withColumnRenamed("url", "index_url")
     return periods.join(followed, key, "left").join(articles, key, "left").fillna(0, ["links", "pages", "articles"]).select(
@@ -86,20 +91,21 @@ def span_progress(spark: SparkSession, calendar: DataFrame, links: DataFrame, fo
 
 
 def resume_ingest(spark: SparkSession, root: str, folder: str, first_day: str = FULL_SPAN[0],
-                  last_day: str = FULL_SPAN[1], months: int = 1) -> list[str]:
+                  last_day: str = FULL_SPAN[1], months: int = 1, gather: Callable = gather_inputs,
+                  on: tuple[str, str] = ("href", "url")) -> list[str]:
     """Ingest the spans of the range that the store in ``folder`` lacks; returns every span's run folder, in order.
 
     Call it again with the same ``folder``, range and ``months`` after a stop. :func:`stored` reads the store,
-    at any time.
+    at any time. ``gather`` decides which pages answer the links, and ``on`` how they are matched.
     """
     log, cut = ArticleLog(spark, folder), spans(first_day, last_day, months)
     done = log.batches()
     if INPUTS not in done:
-        done[INPUTS] = gather_inputs(spark, root, cut)
+        done[INPUTS] = gather(spark, root, cut)
         log.publish(done[INPUTS], 0, INPUTS)
     for number, (first, _) in enumerate(cut):
         if first not in done:
-            result = ingest(spark, root, done[INPUTS], number)
+            result = ingest(spark, root, done[INPUTS], number, on)
             log.publish(result.folder, result.articles.count(), first)
             done[first] = result.folder
     log.merge_small(SCHEMAS["stored_articles"])
