@@ -148,20 +148,22 @@ def _values(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", text: str = "text",
                   max_labelled: int = MAX_LABELLED) -> QualityModel | None:
-    """Co-train on at most ``max_labelled`` labelled documents and all unlabelled ones.
+    """Co-train on about ``max_labelled`` labelled documents, or all if there are fewer, and all unlabelled ones.
 
     The labelled ones are chosen by a hash of their key; of rows that repeat a key one counts. Null labels
     count as unlabelled. Without a labelled document there is no model.
     """
     marked = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("marked"), F.col(label).cast("int").alias("label")).dropDuplicates(["marked"])
-    every = reliable_checkpoint(_values(docs, key, text))
-    told = every.join(marked, F.col("id") == F.col("marked")).groupBy("id").agg(F.min(F.struct("values", "label")).alias("row"))
-    rows = told.orderBy(F.xxhash64("id"), "id").limit(max_labelled).select("row.*").collect()
+    # The labels are joined once; every later pass reads this table where it lies.
+    every = reliable_checkpoint(_values(docs, key, text).join(marked, F.col("id") == F.col("marked"), "left").drop("marked"))
+    known = every.where("label IS NOT NULL")
+    share = max_labelled / max(1, known.select("id").distinct().count())
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
+    rows = sorted(chosen.groupBy("id").agg(F.min(F.struct("values", "label")).alias("row")).select("id", "row.*").collect())
     if not rows:
         return None
     seen = np.array([r["values"] for r in rows])
-    pool = every.join(marked, F.col("id") == F.col("marked"), "left_anti").select("values")
-    return co_train((seen[:, :CONTENT], seen[:, CONTENT:]), np.array([r["label"] for r in rows], float), pool)
+    return co_train((seen[:, :CONTENT], seen[:, CONTENT:]), np.array([r["label"] for r in rows], float), every.where("label IS NULL"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
