@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,9 +31,13 @@ class ArticleLog:
 
     def entries(self) -> list:
         """All rows of the log in order; there is one for each batch and merge."""
-        table = f"{self.folder}/log"
-        self.spark.createDataFrame([], LOG).write.mode("append").parquet(table)
-        return sorted(self.spark.read.schema(LOG).parquet(table).collect(), key=lambda r: r["number"])
+        try:
+            rows = self.spark.read.schema(LOG).parquet(f"{self.folder}/log").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # nothing is published yet
+        return sorted(rows, key=lambda r: r["number"])
 
     def batches(self) -> dict[str, str]:
         """Name and folder of every published batch, in order of publication."""
