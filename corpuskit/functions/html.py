@@ -1,10 +1,13 @@
 """One pass over a raw HTML page that yields the elements the ingest queries ask about.
 
 Spark's ``xpath`` needs well-formed XML, which scraped pages are not (unclosed ``<p>``,
-``"</p>"`` inside scripts, missing ``</html>``). The standard library's ``html.parser`` copes
-with all of these, so the page parse is a scalar pandas UDF over it. It is the only Python step
-of the page path: everything downstream (filters, JSON-LD fields, dates, trims) is built from
-Spark expressions on the returned struct.
+``"</p>"`` inside scripts, missing ``</html>``), so the page parse is a scalar pandas UDF. It is the
+only Python step of the page path: everything downstream (filters, JSON-LD fields, dates, trims) is
+built from Spark expressions on the returned struct.
+
+Most pages are read by :func:`scan_tags`, one regular expression match per tag. It gives up at the first
+markup that parsers could read in more than one way; the standard library's ``html.parser`` then
+reads the whole page. Both feed the same element tree, so a page's result doesn't depend on the route.
 
 Parsed page::
 
@@ -22,7 +25,9 @@ as in the HTML standard.
 
 from __future__ import annotations
 
+import re
 import sys
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -57,6 +62,22 @@ NON_TEXT = frozenset({"script", "style", "template"})
 
 JSONLD_TYPE = "application/ld+json"
 
+# The markup that scan_tags reads: tags with plainly written attributes, simple comments and doctypes.
+_ATTRIBUTE = r"""[ \t\r\n]+([a-zA-Z][a-zA-Z0-9:_-]*)(?:=(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`/]+)(?![^ \t\r\n>])))?"""
+ATTRIBUTE = re.compile(_ATTRIBUTE)
+MARKUP = re.compile(
+    r"<(?:([a-zA-Z][a-zA-Z0-9-]*)((?:" + re.sub(r"(?<!\\)\((?!\?)", "(?:", _ATTRIBUTE) + r")*+)[ \t\r\n]*(/?)>"
+    r"|/([a-zA-Z][a-zA-Z0-9-]*)[ \t\r\n]*>"
+    r"|!--(?![->])[^-]*(?:-[^-]+)*+-->"
+    r"|!(?:doctype|DOCTYPE)[ a-zA-Z]*>)"
+)
+# A reference in an attribute that ends without a semicolon may or may not be one.
+UNSURE_REFERENCE = re.compile(r"&(?!(?:[a-zA-Z][a-zA-Z0-9]*|#[0-9]+|#[xX][0-9a-fA-F]+);)")
+# Elements whose content is text up to their end tag.
+RAW_END = {tag: re.compile(rf"</\s*(?i:{tag})") for tag in ("script", "style", "title", "textarea")}
+# Elements whose content is text to some parsers and markup to others.
+UNSURE_CONTENT = frozenset({"iframe", "noembed", "noframes", "noscript", "plaintext", "xmp"})
+
 
 class _PageParser(HTMLParser):
     def __init__(self, container_tag: str, container_class: str, first_tag: str | None, parts: frozenset[str]):
@@ -87,6 +108,10 @@ class _PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.text_buf.append(data)
 
+    def collects_text(self) -> bool:
+        """Whether any part of the result takes the text at this point."""
+        return self.p_at is not None or self.first_at is not None or self.jsonld_at is not None
+
     def _flush(self) -> None:
         if not self.text_buf:
             return
@@ -211,15 +236,75 @@ class _PageParser(HTMLParser):
         }
 
 
+def _attributes(text: str) -> list[tuple[str, str]] | None:
+    """Names and values of a tag's attributes; ``None`` if a value can be read in several ways."""
+    if "&" in text and UNSURE_REFERENCE.search(text):
+        return None
+    return [(name.lower(), unescape(double or single or bare)) for name, double, single, bare in ATTRIBUTE.findall(text)]
+
+
+def scan_tags(page: _PageParser, html: str) -> bool:
+    """Feed ``page`` the tags and texts of ``html``; False, with ``page`` half filled, at any doubtful markup."""
+    read_attributes = {"p", "script", page.container_tag} | {
+        tag for tag, part in (("a", "anchors"), ("meta", "metas")) if part in page.parts}
+    start = search = 0  # of the text before the next tag, and of the search for that tag
+    while (at := html.find("<", search)) >= 0:
+        found = MARKUP.match(html, at)
+        if found is None:
+            following = html[at + 1:at + 2]
+            if not following or following in "/!?" or following.isalpha():
+                return False
+            search = at + 1  # a less-than sign
+            continue
+        if at > start and page.collects_text():
+            page.handle_data(unescape(html[start:at]))
+        start = search = found.end()
+        opened, attributes, slash, closed = found.groups()
+        if closed:
+            page.handle_endtag(closed.lower())
+        elif opened:
+            tag = opened.lower()
+            if tag in UNSURE_CONTENT:
+                return False
+            values = _attributes(attributes) if attributes and tag in read_attributes else []
+            if values is None:
+                return False
+            if tag not in RAW_END:
+                (page.handle_startendtag if slash else page.handle_starttag)(tag, values)
+                continue
+            end = RAW_END[tag].search(html, start)
+            closing = end and MARKUP.match(html, end.start())
+            if slash or not closing or (closing[4] or "").lower() != tag:
+                return False
+            content = html[start:end.start()]
+            if "<!--" in content or (tag in ("title", "textarea") and "<" in content):
+                return False
+            page.handle_starttag(tag, values)
+            if content and page.collects_text():
+                page.handle_data(content if tag in NON_TEXT else unescape(content))
+            page.handle_endtag(tag)
+            start = search = closing.end()
+        else:
+            page.handle_comment("")
+    if page.collects_text():
+        page.handle_data(unescape(html[start:]))
+    return True
+
+
 def parse_page(html: str | None, container_tag: str = "main", container_class: str = "MonthPage",
-               first_tag: str | None = "title", parts: frozenset[str] = ALL_PARTS) -> dict | None:
-    """Parse one page into the dict form of ``PAGE_SCHEMA``; ``None`` for a NULL page."""
+               first_tag: str | None = "title", parts: frozenset[str] = ALL_PARTS, scan: bool = True) -> dict | None:
+    """Parse one page into the dict form of ``PAGE_SCHEMA``; ``None`` for a NULL page.
+
+    Without ``scan``, ``html.parser`` reads every page. The result is the same.
+    """
     if html is None:
         return None
-    p = _PageParser(container_tag, container_class, first_tag, parts)
-    p.feed(html)
-    p.close()
-    return p.finish()
+    page = _PageParser(container_tag, container_class, first_tag, parts)
+    if not (scan and scan_tags(page, html)):
+        page = _PageParser(container_tag, container_class, first_tag, parts)
+        page.feed(html)
+        page.close()
+    return page.finish()
 
 
 def page_parser(container_tag: str = "main", container_class: str = "MonthPage", first_tag: str | None = "title",
