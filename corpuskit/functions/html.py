@@ -2,7 +2,7 @@
 
 Spark's ``xpath`` needs well-formed XML, which scraped pages are not (unclosed ``<p>``,
 ``"</p>"`` inside scripts, missing ``</html>``), so the page parse is a scalar pandas UDF. It is the
-only Python step of the page path: everything downstream (filters, JSON-LD fields, dates, trims) is
+only Python step of the page path: everything downstream (filters, dates, trims) is
 built from Spark expressions on the returned struct.
 
 Most pages are read by :func:`scan_tags`, one regular expression match per tag. It gives up at the first
@@ -16,6 +16,7 @@ Parsed page::
     paragraphs:     array<struct<id, text>>             every <p>, text glued from stripped text nodes
     jsonld:         string                              raw content of the first ld+json <script>
     jsonld_scripts: int                                 how many ld+json scripts the page has
+    linked_data:    struct                              fields of that script, see :mod:`corpuskit.functions.linked_data`
     first_text:     string                              text of the first element with a given tag
 
 Arrays keep document order. A valueless attribute is ``''``, so NULL always means absent.
@@ -35,6 +36,8 @@ from pyspark.sql import Column
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
+from .linked_data import LINKED_DATA_SCHEMA, read_linked_data
+
 # Python workers need not have this package installed: its UDFs travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -43,10 +46,10 @@ PAGE_SCHEMA = (
     "anchors: array<struct<href: string, classes: array<string>, attrs: map<string, string>, in_container: boolean>>, "
     "metas: array<map<string, string>>, "
     "paragraphs: array<struct<id: string, text: string>>, "
-    "jsonld: string, jsonld_scripts: int, first_text: string>"
+    f"jsonld: string, jsonld_scripts: int, linked_data: {LINKED_DATA_SCHEMA}, first_text: string>"
 )
 
-ALL_PARTS = frozenset({"anchors", "metas", "paragraphs", "jsonld", "first_text"})
+ALL_PARTS = frozenset({"anchors", "metas", "paragraphs", "jsonld", "linked_data", "first_text"})
 
 # Elements that never have content, so they are never pushed on the open-element stack.
 VOID_ELEMENTS = frozenset(
@@ -202,7 +205,7 @@ class _PageParser(HTMLParser):
             self.container_at = depth
         if tag == "script" and a.get("type") == JSONLD_TYPE:
             self.jsonld_scripts += 1
-            if self.jsonld_scripts == 1 and "jsonld" in self.parts:
+            if self.jsonld_scripts == 1 and not self.parts.isdisjoint({"jsonld", "linked_data"}):
                 self.jsonld_at = depth
                 self.jsonld_nodes = []
         if self.first_tag is not None and tag == self.first_tag and self.first_nodes is None:
@@ -230,6 +233,7 @@ class _PageParser(HTMLParser):
             "paragraphs": self.paragraphs if "paragraphs" in self.parts else None,
             "jsonld": self.jsonld if "jsonld" in self.parts else None,
             "jsonld_scripts": self.jsonld_scripts,
+            "linked_data": read_linked_data(self.jsonld) if "linked_data" in self.parts else None,
             "first_text": ("".join(self.first_nodes) if self.first_nodes is not None else None)
             if "first_text" in self.parts
             else None,
@@ -319,7 +323,7 @@ def page_parser(container_tag: str = "main", container_class: str = "MonthPage",
     @pandas_udf(PAGE_SCHEMA)
     def parse_pages_udf(html: pd.Series) -> pd.DataFrame:
         parsed = [parse_page(h, container_tag, container_class, first_tag, parts) for h in html]
-        empty = {k: None for k in ("anchors", "metas", "paragraphs", "jsonld", "jsonld_scripts", "first_text")}
+        empty = {k: None for k in ("anchors", "metas", "paragraphs", "jsonld", "jsonld_scripts", "linked_data", "first_text")}
         rows = [p if p is not None else empty for p in parsed]
         out = pd.DataFrame(rows, columns=list(empty))
         out["jsonld_scripts"] = pd.array([r["jsonld_scripts"] for r in rows], dtype="Int32")

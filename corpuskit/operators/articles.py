@@ -18,29 +18,14 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import meta_date, normalize_date
 from ..functions.html import page_parser
-from ..functions.text import clean_body, drop_newlines, py_strip
+from ..functions.linked_data import NO_AUTHOR, TEXT_FIELDS
+from ..functions.text import clean_body, drop_newlines
 from .joins import broadcast_if_small
 from .partitions import spread_small_input
 
-NO_AUTHOR = "No author found"
 NO_TITLE = "No title found"
 REJECT_REASONS = ("bad_json", "bad_author", "bad_headline", "bad_date")
 
-# Top-level JSON-LD keys. Values are read as strings (a non-string value keeps its compact JSON
-# text, a repeated key keeps its last value); author and headline are each read a second time as
-# a variant so their JSON type stays visible. A variant can't hold an object that repeats a key, so
-# a failed read means an object or array.
-JSONLD_SCHEMA = (
-    "struct<articleSection: string, headline: string, url: string, datePublished: string, "
-    "articleBody: string, author: string, _corrupt_record: string>"
-)
-_TYPE_SCHEMA = "struct<{0}: variant, _corrupt_record: string>"
-JSONLD_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
-# The parser stops after the first value. Read as the first of two array items, an object with
-# anything behind it leaves the array broken or of another size.
-JSON_OBJECT_START = r"^[ \t\n\r]*\{"
-_END = "end of script"
-
 
 @dataclass(frozen=True)
 class SiteProfile:
@@ -72,47 +57,11 @@ def with_site(pages: DataFrame, sites: DataFrame) -> DataFrame:
 
 def parse_article_pages(pages: DataFrame, first_tag: str | None = None) -> DataFrame:
     """Add the parsed ``page`` struct to rows with a body; NULL bodies (failed fetches) drop first."""
-    parse = page_parser(first_tag=first_tag, parts={"anchors", "metas", "paragraphs", "jsonld"} | (
+    parse = page_parser(first_tag=first_tag, parts={"anchors", "metas", "paragraphs", "linked_data"} | (
         {"first_text"} if first_tag else set()))
     return spread_small_input(pages.filter(F.col("html").isNotNull())).withColumn("page", parse(F.col("html")))
 
 
-# ---------------------------------------------------------------- JSON-LD profile
-
-
-def jsonld_parsed(page: Column) -> Column:
-    return F.from_json(page["jsonld"], JSONLD_SCHEMA, JSONLD_OPTIONS)
-
-
-def typed_field(json: Column, name: str) -> Column:
-    """A top-level field as a variant, with ``_corrupt_record`` set when it repeats a key inside."""
-    return F.from_json(json, _TYPE_SCHEMA.format(name), JSONLD_OPTIONS)
-
-
-def _untyped(field: Column) -> Column:
-    return field.isNull() | field["_corrupt_record"].isNotNull()
-
-
-def jsonld_ok(page: Column, parsed: Column) -> Column:
-    """True when the first JSON-LD script holds exactly one JSON object."""
-    raw = page["jsonld"]
-    items = F.from_json(F.concat(F.lit("["), raw, F.lit(f', "{_END}"]')), "array<string>", JSONLD_OPTIONS)
-    return F.coalesce(
-        raw.rlike(JSON_OBJECT_START) & parsed["_corrupt_record"].isNull() & (F.size(items) == 2)
-        & (F.get(items, 1) == _END),
-        F.lit(False),
-    )
-
-
-def _text_or_empty(v: Column) -> Column:
-    """A JSON string as decoded, other values as compact JSON text, '' when missing or null."""
-    return F.coalesce(v.cast("string"), F.lit(""))
-
-
-def _type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 # ---------------------------------------------------------------- meta-tag profile
 
 
@@ -155,75 +104,30 @@ META_FIELDS = ["paragraphs", "paywalled", "title", "author", "date", "body", "ty
 def page_fields(parsed: DataFrame) -> DataFrame:
     """Flat fields of both profiles for every parsed page, in staged projections.
 
-    Each expensive expression (the JSON parse, variant type tests, array scans) is computed once
-    into its own column and only referenced afterwards; one nested expression per field would
-    repeat the JSON parse for every field that reads it. Adds ``j_<field>`` (JSON-LD profile) and
-    ``m_<field>`` (meta-tag profile) columns and drops ``html`` and ``page``.
+    Each expensive expression (array scans, dates) is computed once into its own column and only
+    referenced afterwards. Adds ``j_<field>`` (JSON-LD profile) and ``m_<field>`` (meta-tag profile)
+    columns and drops ``html`` and ``page``.
     """
     keep = [c for c in parsed.columns if c not in ("html", "page")]
     page = F.col("page")
-    s1 = parsed.select(
+    linked = page["linked_data"]
+    staged = parsed.select(
         *keep,
         F.coalesce(page["jsonld_scripts"] > 0, F.lit(False)).alias("j_has_script"),
-        page["jsonld"].alias("_raw"),
-        jsonld_parsed(page).alias("_j"),
-        typed_field(page["jsonld"], "author").alias("_ja"),
-        typed_field(page["jsonld"], "headline").alias("_jh"),
+        linked.isNotNull().alias("j_ok"),
+        *[linked[name].alias(f"j_{name}") for name in (*TEXT_FIELDS, "author")],
+        F.coalesce(linked["headline_bad"], F.lit(False)).alias("j_headline_bad"),
         F.size(page["paragraphs"]).alias("m_paragraphs"),
         is_paywalled(page).alias("m_paywalled"),
-        first_meta_content(page, "property", "og:title").alias("_title"),
-        first_meta_content(page, "name", "author").alias("_author"),
+        F.coalesce(first_meta_content(page, "property", "og:title"), F.lit(NO_TITLE)).alias("m_title"),
+        F.coalesce(first_meta_content(page, "name", "author"), F.lit(NO_AUTHOR)).alias("m_author"),
         first_meta_content(page, "itemprop", "dateCreated").alias("_date"),
         body_after_marker(page).alias("m_body"),
-    )
-    j, ja, jh = F.col("_j"), F.col("_ja"), F.col("_jh")
-    s2 = s1.select(
-        *keep, "j_has_script", "m_paragraphs", "m_paywalled", "m_body",
-        jsonld_ok(F.struct(F.col("_raw").alias("jsonld")), j).alias("j_ok"),
-        *[_text_or_empty(j[k]).alias(f"_{k}") for k in ("articleSection", "headline", "url", "datePublished", "articleBody")],
-        j["author"].alias("_a_text"),
-        _untyped(ja).alias("_a_untyped"), _untyped(jh).alias("_h_untyped"),
-        ja["author"].alias("_a"), _type(ja["author"]).alias("_a_type"), _type(jh["headline"]).alias("_h_type"),
-        F.coalesce(F.col("_title"), F.lit(NO_TITLE)).alias("m_title"),
-        F.coalesce(F.col("_author"), F.lit(NO_AUTHOR)).alias("m_author"),
-        meta_date(F.col("_date")).alias("m_date"),
         F.concat(F.col("collection"), F.lit(" Business Article")).alias("m_type") if "collection" in keep
         else F.lit(None).cast("string").alias("m_type"),
         (F.col("url") if "url" in keep else F.lit(None).cast("string")).alias("m_url"),
     )
-    t, untyped = F.col("_a_type"), F.col("_a_untyped")
-    # The compact JSON text of a list that starts with an object; that object's name is read by itself.
-    lists_object = (untyped | t.startswith("ARRAY")) & F.col("_a_text").startswith("[{")
-    first = F.when(lists_object, F.get(F.from_json(F.col("_a_text"), "array<string>"), 0))
-    s3 = s2.withColumn("_a_first", typed_field(first, "name")).withColumn("_a_listed", lists_object)
-    name = F.col("_a_first")["name"]
-    name_type = _type(name)
-    falsy = ~untyped & (
-        F.col("_a").isNull() | (t == "VOID")
-        | ((t == "BOOLEAN") & (F.col("_a").cast("string") == "false"))
-        | (t.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)") & (F.col("_a").cast("double") == 0))
-        | ((t == "STRING") & (F.col("_a").cast("string") == ""))
-        | F.col("_a_text").isin("[]", "{}")
-    )
-    from_name = F.when(_untyped(F.col("_a_first")), F.lit(None).cast("string")).when(
-        name.isNull() | (name_type == "VOID"), F.lit("")
-    ).when(name_type == "STRING", py_strip(name.cast("string")))
-    author = F.when(falsy, F.lit(NO_AUTHOR)).when(F.col("_a_listed"), from_name)
-    h_type = F.col("_h_type")
-    headline_bad = F.col("_h_untyped") | (h_type.isNotNull() & (h_type != "VOID") & (h_type != "STRING"))
-    ok = F.col("j_ok")
-    s4 = s3.select(
-        *keep, "j_has_script", "j_ok",
-        F.when(ok, F.col("_articleSection")).alias("j_section"),
-        F.when(ok, F.col("_headline")).alias("j_headline"),
-        F.when(ok, F.col("_url")).alias("j_url"),
-        F.when(ok, F.col("_datePublished")).alias("j_date_published"),
-        F.when(ok, F.col("_articleBody")).alias("j_body"),
-        F.when(ok, author).alias("j_author"),
-        F.coalesce(ok & headline_bad, F.lit(False)).alias("j_headline_bad"),
-        "m_paragraphs", "m_paywalled", "m_title", "m_author", "m_date", "m_body", "m_type", "m_url",
-    )
-    return s4.withColumn("j_date", normalize_date(F.col("j_date_published")))
+    return staged.withColumns({"m_date": meta_date(F.col("_date")), "j_date": normalize_date(F.col("j_date_published"))}).drop("_date")
 
 
 def _cols(prefix: str, names: list[str]) -> dict[str, Column]:
