@@ -2,16 +2,18 @@
 
 Products are joins on the shared index followed by a sum per output cell. The right-hand
 operand is broadcast when its entry count is measured under a bound (so a hot column of the
-left operand costs nothing extra); otherwise the join is a shuffle join, where adaptive
-execution splits skewed keys. Integer arithmetic runs in ANSI mode, so overflow raises.
+left operand costs nothing extra); otherwise well filled matrices are multiplied tile by tile, and
+others by a shuffle join that spreads hot keys. Integer arithmetic runs in ANSI mode, so overflow raises.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
@@ -25,6 +27,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Largest dense right-hand matrix (in cells) shipped to every task for dense-row products.
 DEFAULT_DENSE_CELLS = 4_194_304
+# Rows and columns of a tile of the blocked product.
+TILE = 128
+# Share of filled cells from which multiplying whole tiles takes less time than joining their entries.
+TILE_FILL = 1 / 16
 
 
 def combine_entries(m: DataFrame) -> DataFrame:
@@ -48,8 +54,14 @@ def matrix_multiply(a: DataFrame, b: DataFrame, max_broadcast_rows: int = DEFAUL
     repeated coordinates are added before the join, which changes no sum and shrinks the pairs.
     A is not pre-aggregated: that would cost a full shuffle of A, while the partial aggregate
     after the join already merges its repeats per task.
+
+    When B is too large to broadcast and both matrices are well filled, :func:`blocked_multiply`
+    gives the same cells from far fewer rows.
     """
-    right = reliable_checkpoint(combine_entries(b)).select(
+    b = reliable_checkpoint(combine_entries(b))
+    if b.limit(max_broadcast_rows + 1).count() > max_broadcast_rows and well_filled(b) and well_filled(a):
+        return blocked_multiply(a, b)
+    right = b.select(
         F.col("i").alias("_bi"), F.col("j").alias("_bj"), F.col("v").alias("_bv")
     )
     left = spread_small_input(a.select(F.col("i").alias("i"), F.col("j").alias("_aj"), F.col("v").alias("_av")))
@@ -59,6 +71,62 @@ def matrix_multiply(a: DataFrame, b: DataFrame, max_broadcast_rows: int = DEFAUL
     return pairs.groupBy("i", "j").agg(F.sum("p").alias("v"))
 
 
+def _tile(index: str, side: int) -> Column:
+    return F.expr(f"({index} - pmod({index}, {side})) div {side}")
+
+
+def well_filled(m: DataFrame, side: int = TILE, fill: float = TILE_FILL) -> bool:
+    """Whether the tiles that hold entries are filled to ``fill`` on average, and no entry has a null."""
+    tiles = m.groupBy(_tile("i", side).alias("r"), _tile("j", side).alias("c")).agg(
+        F.count("*").alias("n"), F.count(F.when(F.col("i").isNull() | F.col("j").isNull() | F.col("v").isNull(), 1)).alias("nulls"))
+    seen = tiles.agg(F.avg("n").alias("n"), F.sum("nulls").alias("nulls")).first()
+    return seen["nulls"] == 0 and seen["n"] >= fill * side * side
+
+
+def _tiles(m: DataFrame, side: int, row: str, column: str, at: str, values: str) -> DataFrame:
+    """One row a tile: its place in the grid, and position and value of its at most ``side * side`` cells."""
+    cell = F.struct((F.pmod("i", F.lit(side)) * side + F.pmod("j", F.lit(side))).cast("int").alias("at"), "v")
+    tiles = combine_entries(m).groupBy(_tile("i", side).alias(row), _tile("j", side).alias(column)).agg(
+        F.collect_list(cell).alias("_cells"))
+    return tiles.select(row, column, F.col("_cells.at").alias(at), F.col("_cells.v").alias(values))
+
+
+def _tile_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact product of two tiles; raises beyond 64 bits."""
+    bound = (np.abs(left.astype(np.float64)) @ np.abs(right.astype(np.float64))).max(initial=0)
+    if bound < 2.0**52:  # every sum is a whole number that a double holds
+        return (left.astype(np.float64) @ right.astype(np.float64)).astype(np.int64)
+    if bound < 2.0**62:
+        return left @ right
+    exact = left.astype(object) @ right.astype(object)
+    if exact.max() >= 2**63 or exact.min() < -(2**63):
+        raise OverflowError("matrix product overflows 64-bit integers")
+    return exact.astype(np.int64)
+
+
+def blocked_multiply(a: DataFrame, b: DataFrame, side: int = TILE) -> DataFrame:
+    """``C = A × B`` as :func:`matrix_multiply` gives it, from square tiles multiplied as arrays.
+
+    A pair of tiles yields at most ``side * side`` rows to add up, where joined entries yield up to ``side``
+    times as many. Indexes and values must not be null.
+    """
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples(index=False):
+                tiles, present = np.zeros((2, side * side), np.int64), np.zeros((2, side * side), np.float32)
+                for k, (at, values) in enumerate(((pair.a_at, pair.a_v), (pair.b_at, pair.b_v))):
+                    tiles[k, at], present[k, at] = values, 1
+                (left, right), (has_left, has_right) = tiles.reshape(2, side, side), present.reshape(2, side, side)
+                i, j = np.nonzero(has_left @ has_right)
+                yield pd.DataFrame({"i": pair.r * side + i, "j": pair.c * side + j, "v": _tile_product(left, right)[i, j]})
+
+    left = reliable_checkpoint(_tiles(a, side, "r", "_ak", "a_at", "a_v"))
+    right = reliable_checkpoint(_tiles(b, side, "_bk", "c", "b_at", "b_v"))
+    pairs = join_lookup(spread_small_input(left), right, "_ak", "_bk").select("r", "c", "a_at", "a_v", "b_at", "b_v")
+    return pairs.mapInPandas(multiply, "i long, j long, v long").groupBy("i", "j").agg(F.sum("v").alias("v"))
+
+
 def matrix_to_entries(rows: DataFrame) -> DataFrame:
     """Dense rows to coordinate entries, zeros included: position ``k`` of row ``i`` is ``(i, k, v)``."""
     return rows.select("i", F.posexplode("row").alias("j", "v")).select(

@@ -39,6 +39,34 @@ def test_repeated_entries_add(spark):
     assert sorted(tuple(r) for r in M.matrix_products(a, b).collect()) == [(0, 0, 3), (0, 0, 3), (0, 1, 0)]
 
 
+def test_blocked_product_equals_the_join(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    some = lambda n, rows, cols: entries(spark, [(int(rng.integers(rows)), int(rng.integers(cols)), int(rng.integers(-3, 4))) for _ in range(n)])
+    a, b = some(900, 40, 25), some(700, 25, 30)  # repeats, zeros and sums of zero among them
+    cells = lambda m: sorted(tuple(r) for r in m.collect())
+    expected = cells(M.matrix_multiply(a, b))
+    assert cells(M.blocked_multiply(a, b, side=8)) == cells(M.blocked_multiply(a, b)) == expected
+    calls, real = [], M.blocked_multiply
+    monkeypatch.setattr(M, "blocked_multiply", lambda *args: calls.append(1) or real(*args))
+    monkeypatch.setattr(M.well_filled, "__defaults__", (8, 0.25))
+    assert cells(M.matrix_multiply(a, b, max_broadcast_rows=0)) == expected and calls
+    assert cells(M.blocked_multiply(a.limit(0), b)) == []
+
+
+def test_blocked_product_at_the_limits_of_64_bits(spark):
+    times = lambda a, b: [r["v"] for r in M.blocked_multiply(entries(spark, a), entries(spark, b)).collect()]
+    assert times([(0, 0, 2**61), (0, 1, 1)], [(0, 0, 2), (1, 0, -5)]) == [2**62 - 5]
+    assert times([(0, 0, 2**53 + 1)], [(0, 0, 3)]) == [3 * (2**53 + 1)]
+    with pytest.raises(Exception, match="overflows"):
+        times([(0, 0, 2**62)], [(0, 0, 4)])
+
+
+def test_entries_with_nulls_are_not_multiplied_by_tiles(spark):
+    full = entries(spark, [(i, j, 1) for i in range(4) for j in range(4)])
+    assert M.well_filled(full, side=4) and not M.well_filled(full.unionByName(entries(spark, [(0, None, 1)])), side=4)
+    assert not M.well_filled(entries(spark, [(0, 0, 1)]), side=8)
+
+
 def test_dense_rows_both_routes_match_numpy(spark):
     rng = np.random.default_rng(3)
     d = rng.integers(0, 10, size=(6, 5))
