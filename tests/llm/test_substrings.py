@@ -88,3 +88,14 @@ def test_backward_search_counts_occurrences():
         if 0 not in pattern:
             expected = sum(raw.startswith(pattern, i) for i in range(len(raw)))
             assert count == expected
+
+
+def test_a_search_starts_behind_its_last_symbols(monkeypatch):
+    text = np.tile(np.append(np.random.default_rng(2).integers(1, 8, 400), 0).astype(np.uint8), 2)
+    index, steps = FMIndex(text), []
+    count = index.tree.count
+    monkeypatch.setattr(index.tree, "count", lambda symbol, at: steps.append(len(at)) or count(symbol, at))
+    begins = np.arange(300)
+    low, high = index.search(begins, begins + 20)
+    # Every pattern occurs twice, so it is followed to its first symbol: 13 steps for either end of its interval.
+    assert (high - low == 2).all() and sum(steps) == 2 * 13 * 300
