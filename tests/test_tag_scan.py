@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from corpuskit.functions.html import ALL_PARTS, _PageParser, parse_page, scan_tags
+from corpuskit.functions.html import ALL_PARTS, SLICE_CHARS, _PageParser, page_parser, page_slices, parse_page, scan_tags
 
 
 def settled(html):
@@ -47,3 +47,14 @@ def test_doubtful_markup_is_left_to_the_full_parser(doubtful):
 def test_very_long_texts():
     for long in ("<p>" + "a < b & c " * 20_000, "<p " + "x " * 20_000, "<!--" + "-a" * 20_000, "<p>" * 20_000):
         assert parse_page(long) == parse_page(long, scan=False)
+
+
+def test_pages_are_parsed_in_short_runs(spark):
+    made_up = [f"<title>{i}</title>" + "<p>x</p>" * n for i, n in enumerate([0, 70_000, 70_000, 200_000, 1, 1])]
+    runs = list(page_slices(pd.Series([*made_up, None])))
+    assert [len(r) for r in runs] == [2, 1, 1, 3] and [h for r in runs for h in r] == [*made_up, None]
+    assert all(len(r) == 1 or r.str.len().sum() <= SLICE_CHARS for r in runs)
+    table = spark.createDataFrame(list(enumerate([*made_up, None])), "id int, html string").coalesce(1)
+    parsed = table.select("id", page_parser()("html").alias("page")).selectExpr("id", "page.first_text", "size(page.paragraphs) AS n")
+    assert [tuple(r) for r in parsed.orderBy("id").collect()] == [
+        (0, "0", 0), (1, "1", 70_000), (2, "2", 70_000), (3, "3", 200_000), (4, "4", 1), (5, "5", 1), (6, None, None)]
