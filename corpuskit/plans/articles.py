@@ -15,28 +15,30 @@ from ..session import run_dir
 from ..sources.tables import read_table
 
 
-def profile_pages(spark: SparkSession, root: str, profile: str | None) -> DataFrame:
-    """Fetches with a body, with their site's profile and collection, parsed."""
+def profile_pages(spark: SparkSession, root: str, profile: str | None, *parts: str) -> DataFrame:
+    """Fetches with a body, with their site's profile and collection, parsed (only ``parts``, if given)."""
     pages = A.with_site(read_table(spark, root, "article_pages").filter(F.col("html").isNotNull()),
                         read_table(spark, root, "sites"))
     if profile:
         pages = pages.filter(F.col("profile") == profile)
-    return A.parse_article_pages(pages)
+    return A.parse_article_pages(pages, parts=frozenset(parts) or A.ARTICLE_PARTS)
 
 
 def _distinct(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["page_id"])
 
 
-def _fields(spark: SparkSession, root: str, profile: str | None) -> DataFrame:
+def _fields(spark: SparkSession, root: str, profile: str | None, *parts: str) -> DataFrame:
+    """The fields of every page; with ``parts``, only those that are read from them are filled."""
     if profile:
-        return A.page_fields(profile_pages(spark, root, profile))
-    return A.page_fields(A.parse_article_pages(read_table(spark, root, "article_pages")))
+        return A.page_fields(profile_pages(spark, root, profile, *parts))
+    pages = read_table(spark, root, "article_pages")
+    return A.page_fields(A.parse_article_pages(pages, parts=frozenset(parts) or A.ARTICLE_PARTS))
 
 
 def jsonld_fields(spark: SparkSession, root: str) -> DataFrame:
     """Top-level fields of the first JSON-LD script of every page with a body."""
-    f = _fields(spark, root, None)
+    f = _fields(spark, root, None, "linked_data")
     return _distinct(f.select("page_id", F.col("j_ok").alias("ok"), F.col("j_section").alias("section"),
                               F.col("j_headline").alias("headline"), F.col("j_url").alias("url"),
                               F.col("j_date_published").alias("date_published"), F.col("j_body").alias("body")))
@@ -44,13 +46,13 @@ def jsonld_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def jsonld_author(spark: SparkSession, root: str) -> DataFrame:
     """First JSON-LD author of every page with readable JSON-LD (NULL marks a reject)."""
-    f = _fields(spark, root, None).filter("j_ok")
+    f = _fields(spark, root, None, "linked_data").filter("j_ok")
     return _distinct(f.select("page_id", F.col("j_author").alias("author")))
 
 
 def normalize_date(spark: SparkSession, root: str) -> DataFrame:
     """Publication date ``YYYY/MM/DD`` of every page with readable JSON-LD."""
-    f = _fields(spark, root, None).filter("j_ok")
+    f = _fields(spark, root, None, "linked_data").filter("j_ok")
     return _distinct(f.select("page_id", F.col("j_date").alias("date")))
 
 
@@ -93,7 +95,7 @@ def filter_paywalled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sections(spark: SparkSession, root: str, sections: tuple[str, ...]) -> DataFrame:
-    f = _fields(spark, root, A.JSONLD.name)
+    f = _fields(spark, root, A.JSONLD.name, "linked_data")
     return f.filter(F.col("j_ok") & F.col("j_section").isin(*sections)).select(
         "page_id", F.col("j_section").alias("section"), F.col("j_body").alias("body")
     )

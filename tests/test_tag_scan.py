@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corpuskit.functions.html import ALL_PARTS, SLICE_CHARS, _PageParser, page_parser, page_slices, parse_page, scan_tags
+from corpuskit.operators.articles import parse_article_pages
 
 
 def settled(html):
@@ -58,3 +59,11 @@ def test_pages_are_parsed_in_short_runs(spark):
     parsed = table.select("id", page_parser()("html").alias("page")).selectExpr("id", "page.first_text", "size(page.paragraphs) AS n")
     assert [tuple(r) for r in parsed.orderBy("id").collect()] == [
         (0, "0", 0), (1, "1", 70_000), (2, "2", 70_000), (3, "3", 200_000), (4, "4", 1), (5, "5", 1), (6, None, None)]
+
+
+@pytest.mark.parametrize("part", ["linked_data"])
+def test_article_pages_are_parsed_for_the_wanted_part_only(spark, part):
+    html = """<meta name="a" content="b"><a href="/x">x</a><p>made up</p><script type="application/ld+json">{"url": "u"}</script>"""
+    pages = parse_article_pages(spark.createDataFrame([(html,)], "html string"), parts=frozenset({part}))
+    page = pages.select("page.*").first().asDict()
+    assert [name for name in ("anchors", "metas", "paragraphs", "linked_data") if page[name]] == [part]
