@@ -56,8 +56,8 @@ def normalize_date(spark: SparkSession, root: str) -> DataFrame:
     return _distinct(f.select("page_id", F.col("j_date").alias("date")))
 
 
-def _meta(spark: SparkSession, root: str, field: str, alias: str) -> DataFrame:
-    f = _fields(spark, root, A.META.name)
+def _meta(spark: SparkSession, root: str, field: str, alias: str, part: str = "metas") -> DataFrame:
+    f = _fields(spark, root, A.META.name, part)
     return _distinct(f.select("page_id", F.col(f"m_{field}").alias(alias)))
 
 
@@ -78,19 +78,19 @@ def meta_date(spark: SparkSession, root: str) -> DataFrame:
 
 def body_after_marker(spark: SparkSession, root: str) -> DataFrame:
     """Paragraph text after the first marker paragraph of every meta-tag page."""
-    return _meta(spark, root, "body", "body")
+    return _meta(spark, root, "body", "body", "paragraphs")
 
 
 def filter_has_paragraphs(spark: SparkSession, root: str) -> DataFrame:
     """Meta-tag pages with at least one paragraph, and how many."""
-    f = _fields(spark, root, A.META.name)
+    f = _fields(spark, root, A.META.name, "paragraphs")
     kept = f.select("page_id", F.col("m_paragraphs").cast("int").alias("paragraphs")).filter(F.col("paragraphs") > 0)
     return _distinct(kept)
 
 
 def filter_paywalled(spark: SparkSession, root: str) -> DataFrame:
     """Meta-tag pages without the subscriber-only anchor."""
-    f = _fields(spark, root, A.META.name)
+    f = _fields(spark, root, A.META.name, "anchors")
     return _distinct(f.filter(~F.col("m_paywalled")).select("page_id"))
 
 

@@ -61,7 +61,7 @@ def test_pages_are_parsed_in_short_runs(spark):
         (0, "0", 0), (1, "1", 70_000), (2, "2", 70_000), (3, "3", 200_000), (4, "4", 1), (5, "5", 1), (6, None, None)]
 
 
-@pytest.mark.parametrize("part", ["linked_data"])
+@pytest.mark.parametrize("part", ["linked_data", "paragraphs", "metas", "anchors"])
 def test_article_pages_are_parsed_for_the_wanted_part_only(spark, part):
     html = """<meta name="a" content="b"><a href="/x">x</a><p>made up</p><script type="application/ld+json">{"url": "u"}</script>"""
     pages = parse_article_pages(spark.createDataFrame([(html,)], "html string"), parts=frozenset({part}))
