@@ -1,13 +1,15 @@
 """The tag scanner against the standard library's parser, on stored pages and on made-up markup."""
 
 import os
+import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from corpuskit.functions.html import ALL_PARTS, SLICE_CHARS, _PageParser, page_parser, page_slices, parse_page, scan_tags
+from corpuskit.functions.html import ALL_PARTS, SLICE_CHARS, _PageParser, page_parser, page_slices, parse_batches, parse_page, scan_tags
 from corpuskit.operators.articles import parse_article_pages
 
 
@@ -61,6 +63,15 @@ def test_pages_are_parsed_in_short_runs(spark):
         (0, "0", 0), (1, "1", 70_000), (2, "2", 70_000), (3, "3", 200_000), (4, "4", 1), (5, "5", 1), (6, None, None)]
 
 
+def test_memory_of_the_parse_does_not_grow_with_the_batch():
+    made_up = pa.array(["<p>" + "\u0436" * 500_000] * 60)
+    tracemalloc.start()
+    parsed = sum(len(pages) for pages in parse_batches(iter([made_up])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert parsed == 60 and peak < made_up.nbytes / 4
+
+
 @pytest.mark.parametrize("part", ["linked_data", "paragraphs", "metas", "anchors"])
 def test_article_pages_are_parsed_for_the_wanted_part_only(spark, part):
     html = """<meta name="a" content="b"><a href="/x">x</a><p>made up</p><script type="application/ld+json">{"url": "u"}</script>"""
