@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import articles as A
-from ..session import run_dir
+from ..session import run_dir, small_batches
 from ..sources.tables import read_table
 
 
@@ -119,7 +119,8 @@ def page_outcomes(spark: SparkSession, root: str, profile: str | None = None) ->
 
 def _articles_job(spark: SparkSession, root: str, profile: str) -> DataFrame:
     out = run_dir(spark, f"articles_{profile}")
-    page_outcomes(spark, root, profile).write.parquet(f"{out}/outcomes")
+    with small_batches(spark):
+        page_outcomes(spark, root, profile).write.parquet(f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")
     A.rejects_from_outcomes(outcomes).write.parquet(f"{out}/rejects")
     return A.articles_from_outcomes(outcomes)

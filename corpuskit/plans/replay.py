@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.addresses import FILE, ROW, keep_rows, with_address
 from ..operators.joins import broadcast_if_small, join_lookup
-from ..session import reliable_checkpoint, run_dir
+from ..session import reliable_checkpoint, run_dir, small_batches
 from ..sources import calendar as C
 from ..sources.tables import read_table
 from .ingest import calendar_links
@@ -52,7 +52,8 @@ def gather_replay(spark: SparkSession, root: str, cut: list[tuple[str, str]]) ->
     periods = reliable_checkpoint(periods)
     periods.drop("asked_at").write.partitionBy("span").parquet(f"{out}/calendar")
     own = broadcast_if_small(periods.select("site_id", F.col("url").alias("index_url"), "span", "asked_at"))
-    links = reliable_checkpoint(calendar_links(calendar, index, sites).join(own, ["site_id", "index_url"]))
+    with small_batches(spark):
+        links = reliable_checkpoint(calendar_links(calendar, index, sites).join(own, ["site_id", "index_url"]))
 
     pages = with_address(read_table(spark, root, "article_pages").where(F.col("html").isNotNull()))
     requests = reliable_checkpoint(links.select("href", "asked_at").distinct())

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..operators.article_log import ArticleLog
 from ..operators.joins import broadcast_if_small, join_lookup
-from ..session import run_dir
+from ..session import run_dir, small_batches
 from ..sources import calendar as C
 from ..sources.tables import SCHEMAS, read_table
 from .ingest import ARTICLE_COLUMNS, IngestResult, calendar_links, ingest_links, linked_pages
@@ -56,7 +56,9 @@ def gather_inputs(spark: SparkSession, root: str, cut: list[tuple[str, str]]) ->
     periods.write.partitionBy("span").parquet(f"{out}/calendar")
     periods = spark.read.schema(CALENDAR).parquet(f"{out}/calendar")
     own = broadcast_if_small(periods.select("site_id", F.col("url").alias("index_url"), "span"))
-    calendar_links(calendar, index_pages, sites).join(own, ["site_id", "index_url"]).write.partitionBy("span").parquet(f"{out}/links")
+    links = calendar_links(calendar, index_pages, sites).join(own, ["site_id", "index_url"])
+    with small_batches(spark):
+        links.write.partitionBy("span").parquet(f"{out}/links")
     links = spark.read.schema(LINKS).parquet(f"{out}/links")
     wanted = links.select(F.col("href").alias("_href"), "span").distinct()
     pages = join_lookup(linked_pages(read_table(spark, root, "article_pages"), links), wanted, "url", "_href").drop("_href")
